@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohort_rates.functions.sqltext import ident, in_list
 from cohort_rates.spec import PASSING_LEVELS
 
 
@@ -17,8 +18,15 @@ def passes(level: str | Column, passing_levels=PASSING_LEVELS) -> Column:
     return _col(level).isin(*passing_levels)
 
 
+def pass_flag_sql(level: str, passing_levels=PASSING_LEVELS) -> str:
+    """SQL text of `pass_flag` for a column name."""
+    return f"CASE WHEN {ident(level)} IN ({in_list(passing_levels)}) THEN 1 ELSE 0 END"
+
+
 def pass_flag(level: str | Column, passing_levels=PASSING_LEVELS) -> Column:
     """1 for a passing level; 0 for every other level, null and out-of-range included."""
+    if isinstance(level, str):
+        return F.expr(pass_flag_sql(level, passing_levels))
     return F.when(passes(level, passing_levels), F.lit(1)).otherwise(F.lit(0))
 
 
@@ -33,6 +41,8 @@ def count_passes(level: str | Column, passing_levels=PASSING_LEVELS) -> Column:
     Written as a sum of 0/1 flags so that two branches of a plan that aggregate the same
     cohort canonicalise to the same shuffle, which Spark then runs once and reuses.
     """
+    if isinstance(level, str):
+        return F.expr(f"CAST(coalesce(sum({pass_flag_sql(level, passing_levels)}), 0) AS BIGINT)")
     return F.coalesce(F.sum(pass_flag(level, passing_levels)), F.lit(0)).cast("long")
 
 

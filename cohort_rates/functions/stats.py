@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohort_rates.functions.sqltext import ident, literal
 from cohort_rates.spec import DEFAULT_Z
 
 
@@ -20,6 +21,8 @@ def wilson_lower(rate: str | Column, n: str | Column, z: float = DEFAULT_Z) -> C
     Exactly 0 when p is 0 (the formula leaves rounding residue there); null when n is 0
     or either input is null. n is cast to double so that n^2 cannot overflow.
     """
+    if isinstance(rate, str) and isinstance(n, str):
+        return F.expr(wilson_lower_sql(ident(rate), ident(n), z))
     p = _col(rate).cast("double")
     nd = _col(n).cast("double")
     z2 = float(z) * float(z)
@@ -35,8 +38,31 @@ def wilson_lower(rate: str | Column, n: str | Column, z: float = DEFAULT_Z) -> C
     )
 
 
+def wilson_lower_sql(rate: str, n: str, z: float = DEFAULT_Z) -> str:
+    """SQL text of `wilson_lower` over two SQL expressions."""
+    p = f"CAST({rate} AS DOUBLE)"
+    nd = f"CAST({n} AS DOUBLE)"
+    z1 = literal(float(z))
+    z2 = literal(float(z) * float(z))
+    bound = (
+        f"({nd} / ({nd} + {z2})) * ({p} + {z2} / (2.0D * {nd}) - {z1} * "
+        f"sqrt({p} * (1.0D - {p}) / {nd} + {z2} / (4.0D * {nd} * {nd})))"
+    )
+    return (
+        f"CASE WHEN {nd} IS NULL OR {p} IS NULL OR {nd} <= 0 THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {p} = 0 THEN 0.0D ELSE greatest({bound}, 0.0D) END"
+    )
+
+
+def safe_ratio_sql(num: str, den: str) -> str:
+    """SQL text of `safe_ratio` over two SQL expressions."""
+    return f"CASE WHEN CAST({den} AS DOUBLE) <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END"
+
+
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double; null when den is 0 or null."""
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(safe_ratio_sql(ident(num), ident(den)))
     d = _col(den).cast("double")
     return F.when(d != 0, _col(num).cast("double") / d)
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_rates.functions.sqltext import ident, in_list
 from cohort_rates.functions.stats import safe_ratio
 from cohort_rates.operators.cohort import category_of
 from cohort_rates.operators.rates import stratum_cells
@@ -32,15 +33,14 @@ def breakdown_columns(spec: ReportSpec = DISTRICT_SPEC) -> list[str]:
 def breakdown_aggs(spec: ReportSpec = DISTRICT_SPEC) -> list[Column]:
     """Aggregate expressions over cells (rows, <m>_passes) for the wide breakdown."""
     aggs = []
+    code = ident(spec.stratum_col)
     for name, codes in spec.categories:
         c = name.lower()
-        member = F.coalesce(F.col(spec.stratum_col).isin(*codes), F.lit(False))
-        aggs.append(F.sum(F.when(member, F.col("rows")).otherwise(F.lit(0))).cast("long").alias(f"{c}_total"))
-        for m in spec.measures:
+        member = f"coalesce({code} IN ({in_list(codes)}), false)"
+        sources = [("total", "rows")] + [(f"{m.name}_count", f"{m.name}_passes") for m in spec.measures]
+        for out, src in sources:
             aggs.append(
-                F.sum(F.when(member, F.col(f"{m.name}_passes")).otherwise(F.lit(0)))
-                .cast("long")
-                .alias(f"{c}_{m.name}_count")
+                F.expr(f"CAST(sum(CASE WHEN {member} THEN {ident(src)} ELSE 0 END) AS BIGINT)").alias(f"{c}_{out}")
             )
     return aggs
 

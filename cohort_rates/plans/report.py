@@ -77,10 +77,9 @@ def group_measures(
     cols += [safe_ratio(f"_{m.name}_e", "total").alias(f"{m.name}_expected") for m in ms]
     if breakdown:
         cols += breakdown_columns(spec)
-    cols += [
-        wilson_lower(safe_ratio(f"{m.name}_count", "total"), "total", zz).alias(f"{m.name}_lower") for m in ms
-    ]
-    return per_group.select(*cols)
+    return per_group.select(*cols).withColumns(
+        {f"{m.name}_lower": wilson_lower(f"{m.name}_rate", "total", zz) for m in ms}
+    )
 
 
 def build_report(
@@ -167,5 +166,4 @@ def statewide_summary(outcomes: DataFrame, spec: ReportSpec = DISTRICT_SPEC, z:
         "total",
         *[f"{m.name}_count" for m in ms],
         *[safe_ratio(f"{m.name}_count", "total").alias(f"{m.name}_rate") for m in ms],
-        *[wilson_lower(safe_ratio(f"{m.name}_count", "total"), "total", z).alias(f"{m.name}_lower") for m in ms],
-    )
+    ).withColumns({f"{m.name}_lower": wilson_lower(f"{m.name}_rate", "total", z) for m in ms})
