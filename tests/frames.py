@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import pandas as pd
 
@@ -33,7 +35,8 @@ def duckdb_views(tables_dir: str, names=("outcomes", "agencies", "facts")) -> du
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
     assert list(got.columns) == list(want.columns)
     g, w = normalise(got), normalise(want)
-    assert len(g) == len(w), (len(g), len(w))
-    only_got = [r for r in g if r not in w][:3]
-    only_want = [r for r in w if r not in g][:3]
-    assert g == w, f"only in query: {only_got}; only in SQL: {only_want}"
+    if g != w:
+        cg, cw = Counter(g), Counter(w)
+        only_got = list((cg - cw).elements())[:3]
+        only_want = list((cw - cg).elements())[:3]
+        raise AssertionError(f"{len(g)} vs {len(w)} rows; only in query: {only_got}; only in SQL: {only_want}")
