@@ -366,3 +366,42 @@ def agency_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agency_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later versions of agencies with several versions, with the name before."""
     return agency_ops.agency_name_changes(read_table(spark, tables_dir, "agencies"))
+
+
+# ---- estimates ------------------------------------------------------------------------
+
+
+def approx_distinct_students(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Rows and an estimate of distinct students per district (exact for small ones)."""
+    from cohort_rates.operators.estimates import approx_distinct_students as estimate
+
+    return estimate(_cohort(spark, tables_dir, period, ("district_key", "student_key")))
+
+
+def sampled_district_rates(
+    spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, fraction: float = 0.1, seed: int = 17
+) -> DataFrame:
+    """District pass rates estimated from a random sample of cohort rows."""
+    from cohort_rates.operators.estimates import sampled_group_rates
+
+    return sampled_group_rates(_cohort(spark, tables_dir, period), fraction=fraction, seed=seed)
+
+
+def bootstrap_rate_intervals(
+    spark: SparkSession,
+    tables_dir: str,
+    period: str = DEFAULT_PERIOD,
+    replicates: int = 1000,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Bootstrap percentile intervals of each district's pass rates."""
+    from cohort_rates.operators.estimates import bootstrap_rate_intervals as intervals
+
+    return intervals(_cohort(spark, tables_dir, period), replicates=replicates, confidence=confidence)
+
+
+def district_rate_shrinkage(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """District pass rates shrunk toward the pooled rate with a fitted Beta prior."""
+    from cohort_rates.operators.estimates import shrunk_group_rates
+
+    return shrunk_group_rates(_cohort(spark, tables_dir, period))
