@@ -90,3 +90,13 @@ def equal_bin_of_counts(k: str | Column, n: str | Column, bins: int) -> Column:
     b = (kk * F.lit(bins) + nn - F.lit(1)).cast("long")
     return F.when(nn > 0, F.least(F.greatest(F.floor(b / nn), F.lit(1)), F.lit(bins)).cast("int"))
 
+
+def exact_sum(value: str | Column) -> Column:
+    """Aggregate: the sum of a double column, independent of summation order.
+
+    Each value is rounded once to 18 decimal places and the sum is taken in decimal
+    arithmetic, which is exact, so the result does not depend on how rows are spread
+    over tasks. Values up to 1e20 in magnitude fit.
+    """
+    return F.sum(_col(value).cast("decimal(38,18)"))
+

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_rates.functions.flags import count_passes
-from cohort_rates.functions.stats import safe_ratio
+from cohort_rates.functions.stats import exact_sum, safe_ratio
 from cohort_rates.operators.rates import stratum_cells
 from cohort_rates.spec import DISTRICT_SPEC, ReportSpec
 
@@ -127,7 +127,7 @@ def expected_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, by: Sequ
     agg = cells.groupBy(*by, spec.group_col).agg(
         F.sum("rows").alias("_n"),
         *[
-            F.sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e")
+            exact_sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e")
             for m in spec.measures
         ],
     )
@@ -153,7 +153,7 @@ def expected_rates_from_base(
     agg = joined.groupBy(spec.group_col).agg(
         F.sum(covered).cast("long").alias("covered"),
         *[
-            F.sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e")
+            exact_sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e")
             for m in spec.measures
         ],
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohort_rates.operators import agencies as agency_ops
 from cohort_rates.operators import breakdown, cohort, directory, profiles, rates, standardize
-from cohort_rates.plans import derived, report
+from cohort_rates.plans import derived, history, report
 from cohort_rates.sources.tables import (
     agency_scan as _agency_scan,
     outcomes_scan as _outcomes_scan,
@@ -24,6 +24,7 @@ from cohort_rates.sources.tables import (
     read_outcomes,
     read_table,
 )
+from cohort_rates.sources.storage import new_work_dir
 from cohort_rates.spec import DEFAULT_PERIOD, DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS
 
 # Base period of `expected_rates_base_period` when none is named: the first school year.
@@ -255,11 +256,63 @@ def district_report(
     return _report(spark, tables_dir, period, z).report
 
 
-def district_report_all_periods(spark: SparkSession, tables_dir: str, z: float = DEFAULT_Z) -> DataFrame:
-    """The district report of every non-null period in one job, school_year first."""
-    return report.build_report_all_periods(
+def district_report_all_periods(
+    spark: SparkSession, tables_dir: str, z: float = DEFAULT_Z, out_path: str | None = None
+) -> DataFrame:
+    """The district report of every non-null period in one job, school_year first.
+
+    With `out_path`, the result is written there as one table partitioned by period
+    and read back from it.
+    """
+    reports = report.build_report_all_periods(
         read_outcomes(spark, tables_dir), read_agencies(spark, tables_dir), read_facts(spark, tables_dir), z=z
     )
+    if out_path is None:
+        return reports
+    history.write_by_period(reports, out_path, replace_periods_only=False)
+    return history.read_by_period(spark, out_path, reports.schema)
+
+
+def write_district_report(
+    spark: SparkSession, tables_dir: str, out_dir: str, period: str = DEFAULT_PERIOD, z: float = DEFAULT_Z
+) -> DataFrame:
+    """Write the report of one period and the directory beside it under `out_dir`;
+    return the written report, sorted by district key."""
+    result = _report(spark, tables_dir, period, z)
+    history.write_report(result, out_dir)
+    written = spark.read.schema(result.report.schema).parquet(f"{out_dir}/report")
+    return written.orderBy(F.col("district_key").asc_nulls_first())
+
+
+def report_history_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    history_path: str | None = None,
+    periods: Sequence[str] | None = None,
+    z: float = DEFAULT_Z,
+) -> DataFrame:
+    """Merge the reports of `periods` (every period when None) into a history table
+    by period, replacing those periods' rows; return the stored history."""
+    path = history_path or new_work_dir(spark, "report-history")
+    return history.merge_report_history(
+        read_outcomes(spark, tables_dir),
+        read_agencies(spark, tables_dir),
+        read_facts(spark, tables_dir),
+        path,
+        periods=periods,
+        z=z,
+    )
+
+
+def report_resume_after_stop(
+    spark: SparkSession, tables_dir: str, out_path: str | None = None, z: float = DEFAULT_Z
+) -> DataFrame:
+    """Write every period's report to `out_path`, skipping periods a previous run
+    completed; return the completed reports."""
+    path = out_path or new_work_dir(spark, "period-reports")
+    return history.build_reports_resumably(
+        read_outcomes(spark, tables_dir), read_agencies(spark, tables_dir), read_facts(spark, tables_dir), path, z=z
+    )
 
 
 def school_report(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, z: float = DEFAULT_Z) -> DataFrame:

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_rates.functions.stats import safe_ratio, wilson_lower
+from cohort_rates.functions.stats import exact_sum, safe_ratio, wilson_lower
 from cohort_rates.operators.breakdown import breakdown_aggs, breakdown_columns
 from cohort_rates.operators.cohort import select_cohort
 from cohort_rates.operators.directory import directory, name_groups
@@ -65,7 +65,7 @@ def group_measures(
     aggs = [F.sum("rows").cast("long").alias("total")]
     aggs += [F.sum(f"{m.name}_passes").cast("long").alias(f"{m.name}_count") for m in spec.measures]
     aggs += [
-        F.sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e") for m in spec.measures
+        exact_sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e") for m in spec.measures
     ]
     if breakdown:
         aggs += breakdown_aggs(spec)
