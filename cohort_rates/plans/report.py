@@ -26,7 +26,8 @@ from cohort_rates.functions.stats import exact_sum, safe_ratio, wilson_lower
 from cohort_rates.operators.breakdown import breakdown_aggs, breakdown_columns
 from cohort_rates.operators.cohort import select_cohort
 from cohort_rates.operators.directory import directory, name_groups
-from cohort_rates.operators.standardize import cells_with_stratum_rates
+from cohort_rates.operators.rates import stratum_cells
+from cohort_rates.operators.standardize import join_stratum_rates, stratum_rates_from_cells
 from cohort_rates.sources.tables import require_columns
 from cohort_rates.spec import DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS, ReportSpec
 
@@ -49,19 +50,20 @@ def measure_columns(spec: ReportSpec = DISTRICT_SPEC) -> list[str]:
     )
 
 
-def group_measures(
-    cohort: DataFrame,
+def measures_from_cells(
+    cells: DataFrame,
     spec: ReportSpec = DISTRICT_SPEC,
     by: Sequence[str] = (),
     z: float | None = None,
     breakdown: bool = True,
 ) -> DataFrame:
-    """Every per-group measure of the report from one cohort, in one aggregation over cells.
+    """Every per-group measure of the report from (by..., group, stratum) cells.
 
     Columns: by..., group, total, <m>_count, <m>_rate, <m>_expected, [breakdown], <m>_lower.
     """
     zz = spec.z if z is None else z
-    cells = cells_with_stratum_rates(cohort, spec, by)
+    strata = stratum_rates_from_cells(cells, spec, by)
+    rated = join_stratum_rates(cells, strata, spec, by)
     aggs = [F.sum("rows").cast("long").alias("total")]
     aggs += [F.sum(f"{m.name}_passes").cast("long").alias(f"{m.name}_count") for m in spec.measures]
     aggs += [
@@ -69,7 +71,7 @@ def group_measures(
     ]
     if breakdown:
         aggs += breakdown_aggs(spec)
-    per_group = cells.groupBy(*by, spec.group_col).agg(*aggs)
+    per_group = rated.groupBy(*by, spec.group_col).agg(*aggs)
     ms = spec.measures
     cols = [*by, spec.group_col, "total"]
     cols += [f"{m.name}_count" for m in ms]
@@ -82,6 +84,32 @@ def group_measures(
     )
 
 
+def group_measures(
+    cohort: DataFrame,
+    spec: ReportSpec = DISTRICT_SPEC,
+    by: Sequence[str] = (),
+    z: float | None = None,
+    breakdown: bool = True,
+) -> DataFrame:
+    """Every per-group measure of the report from one cohort, via its cells."""
+    return measures_from_cells(stratum_cells(cohort, spec, by), spec, by, z, breakdown)
+
+
+def report_from_cells(
+    cells: DataFrame,
+    agencies: DataFrame,
+    facts: DataFrame,
+    spec: ReportSpec = DISTRICT_SPEC,
+    z: float = DEFAULT_Z,
+) -> DataFrame:
+    """The named, sorted district report from the cells of one period's cohort."""
+    measures = measures_from_cells(cells, spec, z=z)
+    report = name_groups(directory(agencies, facts), measures, key=spec.group_col).select(
+        spec.group_col, "agency_name", *measure_columns(spec)
+    )
+    return report.orderBy(F.col(spec.group_col).asc_nulls_first())
+
+
 def build_report(
     outcomes: DataFrame,
     agencies: DataFrame,
@@ -100,15 +128,9 @@ def build_report(
     cohort = select_cohort(
         outcomes, period, spec, columns=(spec.group_col, spec.stratum_col, *spec.level_cols)
     )
-    measures = group_measures(cohort, spec, z=z)
+    report = report_from_cells(stratum_cells(cohort, spec), agencies, facts, spec, z)
     dir_df = directory(agencies, facts)
-    report = name_groups(dir_df, measures, key=spec.group_col).select(
-        spec.group_col, "agency_name", *measure_columns(spec)
-    )
-    return Report(
-        report.orderBy(F.col(spec.group_col).asc_nulls_first()),
-        dir_df.orderBy(F.col(spec.group_col).asc_nulls_first()),
-    )
+    return Report(report, dir_df.orderBy(F.col(spec.group_col).asc_nulls_first()))
 
 
 def build_report_all_periods(
