@@ -458,3 +458,23 @@ def district_rate_shrinkage(spark: SparkSession, tables_dir: str, period: str =
     from cohort_rates.operators.estimates import shrunk_group_rates
 
     return shrunk_group_rates(_cohort(spark, tables_dir, period))
+
+
+# ---- loading ----------------------------------------------------------------------------
+
+
+def outcomes_file_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    target_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Load the outcome files into a table partitioned by period; rows with a null or
+    malformed period go to a quarantine table. Returns the accepted rows as stored."""
+    from cohort_rates.sources.ingest import ingest_outcomes
+    from cohort_rates.sources.tables import table_path
+
+    work = None if target_path and quarantine_path else new_work_dir(spark, "outcomes-ingest")
+    target = target_path or f"{work}/outcomes"
+    quarantine = quarantine_path or f"{work}/quarantine"
+    return ingest_outcomes(spark, table_path(tables_dir, "outcomes"), target, quarantine).accepted
