@@ -478,3 +478,17 @@ def outcomes_file_ingest(
     target = target_path or f"{work}/outcomes"
     quarantine = quarantine_path or f"{work}/quarantine"
     return ingest_outcomes(spark, table_path(tables_dir, "outcomes"), target, quarantine).accepted
+
+
+def expected_rates_model(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Expected district rates from logistic models of passing on code, test month and
+    late loading."""
+    from cohort_rates.operators.model import model_expected_rates
+
+    columns = ("district_key", "disability_code", "math_level", "reading_level", "test_date", "loaded_at")
+    return model_expected_rates(_cohort(spark, tables_dir, period, columns))
+
+
+def flags_keep_null(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The cohort with pass flags that stay null where the level is missing."""
+    return cohort.with_flags(_cohort(spark, tables_dir, period), keep_null=True)
