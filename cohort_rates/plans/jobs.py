@@ -492,3 +492,36 @@ def expected_rates_model(spark: SparkSession, tables_dir: str, period: str = DEF
 def flags_keep_null(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The cohort with pass flags that stay null where the level is missing."""
     return cohort.with_flags(_cohort(spark, tables_dir, period), keep_null=True)
+
+
+# ---- steps of the report as queries of their own -----------------------------------------
+
+
+def named_district_measures(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Directory rows with their district's totals, pass counts, rates and expected rates
+    (the report's first nine columns), lined up in one join."""
+    measures = report.group_measures(_cohort(spark, tables_dir, period), breakdown=False)
+    dir_df = directory.directory(read_agencies(spark, tables_dir), read_facts(spark, tables_dir))
+    return directory.name_groups(dir_df, measures).select(
+        "district_key",
+        "agency_name",
+        "total",
+        "math_count",
+        "reading_count",
+        "math_rate",
+        "reading_rate",
+        "math_expected",
+        "reading_expected",
+    )
+
+
+def named_category_breakdown(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Named report districts with the 24 category columns attached by a left join and
+    zero-filled, so a district without rows in a category shows 0."""
+    cohort_rows = _cohort(spark, tables_dir, period)
+    totals = rates.group_totals(cohort_rows)
+    dir_df = directory.directory(read_agencies(spark, tables_dir), read_facts(spark, tables_dir))
+    named = directory.name_groups(dir_df, totals)
+    wide = breakdown.category_breakdown(cohort_rows).withColumnRenamed("district_key", "_bd_key")
+    joined = named.join(wide, named["district_key"] == wide["_bd_key"], "left").drop("_bd_key")
+    return directory.fill_zero(joined)

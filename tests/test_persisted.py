@@ -101,3 +101,15 @@ def test_ingest_fails_on_missing_column(spark, small_dir, scratch):
     spark.read.parquet(table_path(small_dir, "outcomes")).drop("loaded_at").write.parquet(broken)
     with pytest.raises(MissingColumnsError):
         read_outcome_files(spark, broken)
+
+
+def test_report_steps_as_queries_agree_with_the_report(spark, odd_dir):
+    rep = jobs.district_report(spark, odd_dir)
+    first_nine = rep.columns[:9]
+    assert_same_rows(jobs.named_district_measures(spark, odd_dir).toPandas(), rep.select(*first_nine).toPandas())
+    cats = [c for c in rep.columns if c.endswith("_total") and c != "total"] + [
+        c for c in rep.columns if c.endswith("_count") and c not in ("math_count", "reading_count")
+    ]
+    got = jobs.named_category_breakdown(spark, odd_dir)
+    cols = ["district_key", "agency_name", "total", *sorted(cats)]
+    assert_same_rows(got.select(*cols).toPandas(), rep.select(*cols).toPandas())
