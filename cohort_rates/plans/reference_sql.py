@@ -3,7 +3,7 @@
 Each job in `cohort_rates.plans.jobs` that can be stated in plain SQL has a file
 `sql/<job name>.sql` here, written for DuckDB over views named `outcomes`, `agencies`
 and `facts`. The SQL is deliberately written the long way (separate aggregates and
-joins, as the source report does), so comparing it with the fused Spark plan checks
+joins, one per measure), so comparing it with the fused Spark plan checks
 the plan rather than restating it. Parameters appear as `{period}`-style fields.
 """
 

@@ -10,8 +10,8 @@ Shape of the plan (per period, or per period and group when `by` is given):
 5. join the directory (agencies that occur in the facts), add the Wilson bounds,
    order the columns and sort by district key.
 
-That replaces the source's 34 aggregations and 33 merges with three aggregations and
-two joins, all over aggregated data except the first.
+Three aggregations and two joins in all, every one over aggregated data except the
+first; a report written as one aggregate and one merge per measure would need dozens.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-# Period used when a caller names none: the school-year label format of the source system.
+# Period used when a caller names none, in the school-year label format YYYY-YY.
 DEFAULT_PERIOD = "2012-13"
 
 # z of the one-sided Wilson lower bound used by the report (about 86.8% one-sided).
