@@ -524,4 +524,5 @@ def named_category_breakdown(spark: SparkSession, tables_dir: str, period: str =
     named = directory.name_groups(dir_df, totals)
     wide = breakdown.category_breakdown(cohort_rows).withColumnRenamed("district_key", "_bd_key")
     joined = named.join(wide, named["district_key"] == wide["_bd_key"], "left").drop("_bd_key")
-    return directory.fill_zero(joined)
+    ordered = joined.select("district_key", "agency_name", "total", *breakdown.breakdown_columns())
+    return directory.fill_zero(ordered)
