@@ -108,7 +108,7 @@ def build_reports_resumably(
     facts: DataFrame,
     out_path: str,
     z: float = DEFAULT_Z,
-    periods_per_job: int = 1,
+    periods_per_job: int = 4,
     on_committed: Callable[[list[str]], None] | None = None,
 ) -> DataFrame:
     """Write the report of every non-null period to `out_path`, resuming after a stop.

@@ -49,13 +49,15 @@ def test_resumable_run_survives_a_stop_and_a_partial_write(spark, odd_dir, scrat
     outcomes, agencies, facts = read_outcomes(spark, odd_dir), read_agencies(spark, odd_dir), read_facts(spark, odd_dir)
     committed = []
 
-    def stop_after_two(group):
+    def stop_after_first_group(group):
         committed.extend(group)
-        if len(committed) == 2:
-            raise KeyboardInterrupt("stopped")
+        raise KeyboardInterrupt("stopped")
 
     with pytest.raises(KeyboardInterrupt):
-        history.build_reports_resumably(outcomes, agencies, facts, path, on_committed=stop_after_two)
+        history.build_reports_resumably(
+            outcomes, agencies, facts, path, periods_per_job=2, on_committed=stop_after_first_group
+        )
+    assert len(committed) == 2
     assert history.completed_periods(spark, path) == set(committed)
     # a later period was being written when the job stopped: leave junk rows in its partition
     junk_period = "2014-15"
