@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohort_rates.operators import agencies as agency_ops
 from cohort_rates.operators import breakdown, cohort, directory, profiles, rates, standardize
-from cohort_rates.plans import derived, history, report
+from cohort_rates.plans import compare, derived, history, report
 from cohort_rates.sources.tables import (
     agency_scan as _agency_scan,
     outcomes_scan as _outcomes_scan,
@@ -30,6 +30,10 @@ from cohort_rates.spec import DEFAULT_PERIOD, DEFAULT_Z, DISTRICT_SPEC, OUTCOME_
 # Base period of `expected_rates_base_period` when none is named: the first school year.
 DEFAULT_BASE_PERIOD = "2008-09"
 
+# Earlier period of `district_report_compare_years` when none is named: the year
+# before the default period.
+DEFAULT_FROM_PERIOD = "2011-12"
+
 # Code of `category_filter` when none is named.
 DEFAULT_CODE = "CD"
 
@@ -320,6 +324,31 @@ def school_report(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PE
     return report.school_report(read_outcomes(spark, tables_dir), period, z=z)
 
 
+def school_directory_report(
+    spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, z: float = DEFAULT_Z
+) -> DataFrame:
+    """Report measures per school with the school's current name and parent district."""
+    return compare.named_school_report(read_outcomes(spark, tables_dir), read_table(spark, tables_dir, "agencies"), period, z)
+
+
+def district_report_compare_years(
+    spark: SparkSession,
+    tables_dir: str,
+    from_period: str = DEFAULT_FROM_PERIOD,
+    to_period: str = DEFAULT_PERIOD,
+    z: float = DEFAULT_Z,
+) -> DataFrame:
+    """Report measures of two periods per district, side by side, with their change."""
+    return compare.compare_periods(
+        read_outcomes(spark, tables_dir),
+        read_agencies(spark, tables_dir),
+        read_facts(spark, tables_dir),
+        from_period,
+        to_period,
+        z=z,
+    )
+
+
 def statewide_summary(spark: SparkSession, tables_dir: str, z: float = DEFAULT_Z) -> DataFrame:
     """One line per period over all districts together."""
     return report.statewide_summary(read_outcomes(spark, tables_dir), z=z)

@@ -19,6 +19,8 @@ SQL_DIR = Path(__file__).parent / "sql"
 DEFAULT_PARAMS = {
     "period": DEFAULT_PERIOD,
     "base_period": "2008-09",
+    "from_period": "2011-12",
+    "to_period": DEFAULT_PERIOD,
     "code": "CD",
     "lag_days": 180,
     "cutoff": "0.01e0",
