@@ -30,3 +30,44 @@ def test_full_model_is_calibrated_in_the_large(spark, small_dir):
     predicted = sum(r.rows * r.math_expected for r in model)
     observed = sum(r.math_count for r in counts)
     assert predicted == pytest.approx(observed, rel=0.01)
+
+
+def test_cell_weighted_fit_matches_a_fit_on_raw_rows(spark, small_dir):
+    """The model fitted on weighted cells gives the expected rates of a plain fit on rows."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from cohort_rates.operators.model import with_model_features
+
+    cohort = select_cohort(
+        read_outcomes(spark, small_dir),
+        "2012-13",
+        columns=("district_key", "disability_code", "math_level", "reading_level", "test_date", "loaded_at"),
+    )
+    cols = ["_code", "test_month", "late_load"]
+    rows = with_model_features(cohort).withColumn(
+        "label", F.coalesce(F.col("math_level").isin(3, 4), F.lit(False)).cast("double")
+    )
+    prep = Pipeline(
+        stages=[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
+        + [
+            OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols]),
+            VectorAssembler(inputCols=[f"{c}_oh" for c in cols], outputCol="features"),
+        ]
+    ).fit(rows)
+    data = prep.transform(rows)
+    fitted = LogisticRegression(regParam=1e-6, maxIter=100, family="binomial").fit(data)
+    brute = {
+        r.district_key: r.p
+        for r in fitted.transform(data)
+        .groupBy("district_key")
+        .agg(F.avg(vector_to_array("probability").getItem(1)).alias("p"))
+        .collect()
+    }
+    model = {r.district_key: r.math_expected for r in model_expected_rates(cohort).collect()}
+    assert model.keys() == brute.keys()
+    for key, p in brute.items():
+        assert model[key] == pytest.approx(p, abs=1e-4)
