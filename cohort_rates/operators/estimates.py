@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohort_rates.functions.flags import count_passes
 from cohort_rates.functions.stats import safe_ratio
+from cohort_rates.operators.small_side import broadcast_if_small, materialize
 from cohort_rates.spec import DISTRICT_SPEC, ReportSpec
 
 
@@ -40,13 +41,21 @@ def approx_distinct_students(
     tasks) gives the estimate; groups whose estimate is below `exact_below` are counted
     exactly in a second, small aggregation over their rows only, so small groups get the
     exact figure. The estimate never exceeds the row count.
+
+    The per-group estimates are materialized once and reused by both steps; the keys of
+    small groups are broadcast to the second scan when their number is within bound,
+    so the cohort is never shuffled by group just to find the small groups' rows.
     """
     g = spec.group_col
-    est = cohort.groupBy(g).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(student_col, rsd).alias("_hll"),
+    est = materialize(
+        cohort.groupBy(g).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct(student_col, rsd).alias("_hll"),
+        )
+    )
+    small = broadcast_if_small(
+        materialize(est.where(F.col("_hll") < exact_below).select(F.col(g).alias("_small_key")))
     )
-    small = est.where(F.col("_hll") < exact_below).select(F.col(g).alias("_small_key"))
     small_rows = cohort.join(small, cohort[g].eqNullSafe(small["_small_key"]), "left_semi")
     exact = (
         small_rows.groupBy(g, student_col)

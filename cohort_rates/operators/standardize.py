@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohort_rates.functions.flags import count_passes
 from cohort_rates.functions.stats import exact_sum, safe_ratio
 from cohort_rates.operators.rates import stratum_cells
+from cohort_rates.operators.small_side import broadcast_if_small, materialize
 from cohort_rates.spec import DISTRICT_SPEC, ReportSpec
 
 
@@ -109,9 +110,12 @@ def cohort_with_stratum_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPE
     """Every cohort row with the cohort-wide pass rates of its code.
 
     The rates come from a per-code aggregate (one row per code) joined back to the
-    rows; the row-level join is the output itself, so it cannot be avoided.
+    rows; the row-level join is the output itself, so it cannot be avoided. The
+    per-code table is materialized first and broadcast when its row count is within
+    bound, so the cohort rows are never shuffled by code (one code may hold a large
+    share of them).
     """
-    strata = stratum_rates(cohort, spec)
+    strata = broadcast_if_small(materialize(stratum_rates(cohort, spec)))
     rows = cohort.select("student_key", spec.group_col, spec.stratum_col)
     return join_stratum_rates(rows, strata, spec).select(
         "student_key",
