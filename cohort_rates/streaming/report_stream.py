@@ -9,8 +9,11 @@ partitioned by batch id. The report is then read off the sum of the log.
 * Exactly once: the stream's checkpoint records which input has been committed, and a
   batch that is replayed after a failure rewrites its own `batch_id` partition
   (dynamic partition overwrite), so no batch is ever counted twice.
-* Size: the log holds at most one row per cell per batch; `compact_cells_log` folds it
-  into a single snapshot when it grows long.
+* Size: the log holds at most one row per cell per batch; `compact_cells_log` folds
+  every batch so far into a snapshot of summed cells, and readers given the snapshot
+  folder take the newest snapshot plus only the batches logged after it (the batch id
+  partitions let Spark skip the folded ones). Compacting again with no new batches
+  rewrites the same snapshot, so it is safe to repeat.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from cohort_rates.plans.report import report_from_cells
 from cohort_rates.spec import DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS, ReportSpec
 
 BATCH_COL = "batch_id"
+SNAPSHOT_COL = "through_batch"
 
 
 def cells_schema(spec: ReportSpec = DISTRICT_SPEC) -> T.StructType:
@@ -85,23 +89,89 @@ def start_cells_log(
     return writer.start()
 
 
-def read_cells(spark: SparkSession, log_path: str, period: str | None = None, spec: ReportSpec = DISTRICT_SPEC) -> DataFrame:
-    """Cells summed over all logged batches, for one period or all of them."""
-    log = spark.read.schema(cells_schema(spec)).parquet(log_path)
-    if period is not None:
-        log = log.where(F.col(spec.period_col) == F.lit(period))
+def _sum_cells(cells: DataFrame, spec: ReportSpec) -> DataFrame:
     keys = [spec.period_col, spec.group_col, spec.stratum_col]
-    return log.groupBy(*keys).agg(
+    return cells.groupBy(*keys).agg(
         F.sum("rows").cast("long").alias("rows"),
         *[F.sum(f"{m.name}_passes").cast("long").alias(f"{m.name}_passes") for m in spec.measures],
     )
 
 
-def compact_cells_log(spark: SparkSession, log_path: str, snapshot_path: str, spec: ReportSpec = DISTRICT_SPEC) -> None:
-    """Fold the log into one snapshot of summed cells at `snapshot_path`."""
-    read_cells(spark, log_path, None, spec).withColumn(BATCH_COL, F.lit(0).cast("long")).write.mode(
-        "overwrite"
-    ).partitionBy(BATCH_COL).parquet(snapshot_path)
+def _snapshot_schema(spec: ReportSpec) -> T.StructType:
+    fields = [f for f in cells_schema(spec).fields if f.name != BATCH_COL]
+    return T.StructType(fields + [T.StructField(SNAPSHOT_COL, T.LongType())])
+
+
+def _newest_snapshot(spark: SparkSession, snapshot_root: str, spec: ReportSpec) -> tuple[DataFrame, int] | None:
+    """The newest snapshot's cells and the last batch it holds, or None if there is none."""
+    try:
+        snaps = spark.read.schema(_snapshot_schema(spec)).parquet(snapshot_root)
+        last = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    if last is None:
+        return None
+    return snaps.where(F.col(SNAPSHOT_COL) == F.lit(last)).drop(SNAPSHOT_COL), int(last)
+
+
+def read_cells(
+    spark: SparkSession,
+    log_path: str,
+    period: str | None = None,
+    spec: ReportSpec = DISTRICT_SPEC,
+    snapshot_root: str | None = None,
+) -> DataFrame:
+    """Cells summed over all committed batches, for one period or all of them.
+
+    With `snapshot_root`, the newest snapshot there stands for the batches it folded
+    and only later batches are read from the log.
+    """
+    log = spark.read.schema(cells_schema(spec)).parquet(log_path)
+    newest = _newest_snapshot(spark, snapshot_root, spec) if snapshot_root is not None else None
+    if newest is None:
+        cells = log.drop(BATCH_COL)
+    else:
+        snap, last = newest
+        cells = snap.unionByName(log.where(F.col(BATCH_COL) > F.lit(last)).drop(BATCH_COL))
+    if period is not None:
+        cells = cells.where(F.col(spec.period_col) == F.lit(period))
+    return _sum_cells(cells, spec)
+
+
+def compact_cells_log(
+    spark: SparkSession, log_path: str, snapshot_root: str, spec: ReportSpec = DISTRICT_SPEC
+) -> int | None:
+    """Fold all committed batches into a snapshot under `snapshot_root`; return the last
+    batch id folded (None when the log is empty).
+
+    The snapshot is the partition `through_batch=<id>`, written by dynamic partition
+    overwrite: older snapshots and the log are left as they are, and compacting twice
+    with no new batches rewrites the same partition with the same rows.
+    """
+    log = spark.read.schema(cells_schema(spec)).parquet(log_path)
+    last = log.agg(F.max(BATCH_COL)).first()[0]
+    if last is None:
+        return None
+    # Only batches up to `last` are folded, so a batch the stream commits meanwhile stays
+    # in the log for readers to add, never in the snapshot as well.
+    upto = log.where(F.col(BATCH_COL) <= F.lit(int(last)))
+    newest = _newest_snapshot(spark, snapshot_root, spec)
+    if newest is None:
+        cells = upto.drop(BATCH_COL)
+    else:
+        snap, previous = newest
+        cells = snap.unionByName(upto.where(F.col(BATCH_COL) > F.lit(previous)).drop(BATCH_COL))
+    folded = _sum_cells(cells, spec)
+    (
+        folded.withColumn(SNAPSHOT_COL, F.lit(int(last)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COL)
+        .parquet(snapshot_root)
+    )
+    return int(last)
 
 
 def streamed_district_report(
@@ -112,17 +182,22 @@ def streamed_district_report(
     period: str,
     spec: ReportSpec = DISTRICT_SPEC,
     z: float = DEFAULT_Z,
+    snapshot_root: str | None = None,
 ) -> DataFrame:
     """The district report of `period` over every row the stream has committed."""
-    cells = read_cells(spark, log_path, period, spec).drop(spec.period_col)
+    cells = read_cells(spark, log_path, period, spec, snapshot_root).drop(spec.period_col)
     return report_from_cells(cells, agencies, facts, spec, z)
 
 
 def streamed_stratum_rates(
-    spark: SparkSession, log_path: str, period: str, spec: ReportSpec = DISTRICT_SPEC
+    spark: SparkSession,
+    log_path: str,
+    period: str,
+    spec: ReportSpec = DISTRICT_SPEC,
+    snapshot_root: str | None = None,
 ) -> DataFrame:
     """Cohort-wide rows and pass rates per code of `period` over the committed rows."""
-    cells = read_cells(spark, log_path, period, spec).drop(spec.period_col)
+    cells = read_cells(spark, log_path, period, spec, snapshot_root).drop(spec.period_col)
     return stratum_rates_from_cells(cells, spec)
 
 

@@ -76,9 +76,25 @@ def test_stream_survives_restart_and_counts_late_and_repeated_rows(spark, scratc
     want_rates = stratum_rates(select_cohort(everything, "2012-13"))
     _same(streamed_stratum_rates(spark, log, "2012-13"), want_rates)
 
+    # compaction: the snapshot stands for the batches it folded, later batches add to it,
+    # and compacting again without new batches changes nothing
     snapshot = os.path.join(work, "snapshot")
-    compact_cells_log(spark, log, snapshot)
-    _same(streamed_district_report(spark, snapshot, agencies, facts, "2012-13"), want)
+    folded = compact_cells_log(spark, log, snapshot)
+    assert folded is not None
+    _same(streamed_district_report(spark, log, agencies, facts, "2012-13", snapshot_root=snapshot), want)
+    more = _rows(200, 12, 400)
+    spark.createDataFrame(more, OUTCOME_SCHEMA).write.parquet(os.path.join(landing, "c"))
+    stream = outcome_stream(spark, os.path.join(landing, "*"), OUTCOME_SCHEMA, files_per_batch=1)
+    start_cells_log(stream, log, ckpt, period="2012-13").awaitTermination()
+    everything = spark.createDataFrame(first + late + repeats + more, OUTCOME_SCHEMA)
+    want = build_report(everything, agencies, facts, "2012-13").report
+    _same(streamed_district_report(spark, log, agencies, facts, "2012-13", snapshot_root=snapshot), want)
+    assert compact_cells_log(spark, log, snapshot) > folded
+    assert compact_cells_log(spark, log, snapshot) > folded
+    _same(streamed_district_report(spark, log, agencies, facts, "2012-13", snapshot_root=snapshot), want)
+    _same(streamed_district_report(spark, log, agencies, facts, "2012-13"), want)
+    want_rates = stratum_rates(select_cohort(everything, "2012-13"))
+    _same(streamed_stratum_rates(spark, log, "2012-13", snapshot_root=snapshot), want_rates)
 
 
 def test_outcome_stream_rejects_schema_without_report_columns(spark):
