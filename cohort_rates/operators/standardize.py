@@ -166,3 +166,37 @@ def expected_rates_from_base(
         "covered",
         *[safe_ratio(f"_{m.name}_e", "covered").alias(f"{m.name}_expected") for m in spec.measures],
     )
+
+
+def expected_gap_scores(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC) -> DataFrame:
+    """Per group and measure: passes, passes expected from the code mix, and the gap in
+    standard deviations.
+
+    If every row passed independently at its code's cohort-wide rate r_c, a group's pass
+    count would have mean E = sum_c n_gc r_c and variance V = sum_c n_gc r_c (1 - r_c).
+    The score (passes - E) / sqrt(V) says how far the group lies from what its mix of
+    codes predicts; it is null when V is 0 (every code of the group passes always or
+    never). E and V are sums over (group, code) cells, taken in exact decimal arithmetic.
+
+    Columns: group, total, then per measure <m>_count, <m>_expected_count, <m>_gap_z.
+    """
+    cells = cells_with_stratum_rates(cohort, spec)
+    aggs = [F.sum("rows").cast("long").alias("total")]
+    for m in spec.measures:
+        r = F.col(f"stratum_{m.name}_rate")
+        aggs += [
+            F.sum(f"{m.name}_passes").cast("long").alias(f"{m.name}_count"),
+            exact_sum(F.col("rows") * r).alias(f"_{m.name}_e"),
+            exact_sum(F.col("rows") * r * (F.lit(1.0) - r)).alias(f"_{m.name}_v"),
+        ]
+    per_group = cells.groupBy(spec.group_col).agg(*aggs)
+    cols = [spec.group_col, "total"]
+    for m in spec.measures:
+        e = F.col(f"_{m.name}_e").cast("double")
+        v = F.col(f"_{m.name}_v").cast("double")
+        cols += [
+            f"{m.name}_count",
+            e.alias(f"{m.name}_expected_count"),
+            F.when(v > 0, (F.col(f"{m.name}_count") - e) / F.sqrt(v)).alias(f"{m.name}_gap_z"),
+        ]
+    return per_group.select(*cols)

@@ -404,6 +404,19 @@ def observed_to_expected_ratio(spark: SparkSession, tables_dir: str, period: str
     return derived.observed_to_expected(_report(spark, tables_dir, period).report)
 
 
+def expected_gap_scores(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per report district: passes against those expected from its code mix, as a z-score."""
+    scores = standardize.expected_gap_scores(
+        _cohort(spark, tables_dir, period, ("district_key", "disability_code", "math_level", "reading_level"))
+    )
+    named = directory.name_groups(
+        directory.directory(read_agencies(spark, tables_dir), read_facts(spark, tables_dir)), scores
+    )
+    return named.select("district_key", "agency_name", *scores.columns[1:]).orderBy(
+        F.col("district_key").asc_nulls_first()
+    )
+
+
 # ---- profiles of the raw tables -------------------------------------------------------
 
 
