@@ -71,3 +71,37 @@ def test_beta_prior_matches_moment_equations(spark, small_dir):
     for r in shrunk:
         lo, hi = sorted([r.math_rate, mu])
         assert lo - 1e-12 <= r.math_shrunk <= hi + 1e-12
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rate_quantiles_are_report_rates_at_the_stated_rank(spark, data_dir, folder):
+    import math
+    import os
+
+    path = os.path.join(data_dir, folder)
+    report = jobs.district_report(spark, path).collect()
+    n = len(report)
+    quantiles = jobs.approx_district_rate_quantiles(spark, path).collect()
+    assert [r.q for r in quantiles] == [0.1, 0.25, 0.5, 0.75, 0.9]
+    for measure in ("math", "reading"):
+        rates = sorted(getattr(r, f"{measure}_rate") for r in report)
+        for row in quantiles:
+            assert row.districts == n
+            value = getattr(row, f"{measure}_quantile")
+            ranks = [i + 1 for i, v in enumerate(rates) if v == value]
+            assert ranks, (measure, row.q, value)
+            target = math.ceil(row.q * n)
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n, (measure, row.q, value, ranks, target)
+
+
+def test_approx_students_on_odd_tables(spark, odd_dir):
+    est = {r.district_key: r for r in jobs.approx_distinct_students(spark, odd_dir).collect()}
+    exact = {r.district_key: r for r in jobs.district_student_counts(spark, odd_dir).collect()}
+    assert est.keys() == exact.keys()
+    for key, row in exact.items():
+        got = est[key]
+        assert got.rows == row.rows and got.students_estimate <= got.rows
+        if row.students < 100:
+            assert got.students_estimate == row.students
+        else:
+            assert abs(got.students_estimate - row.students) <= 0.05 * row.students
