@@ -38,3 +38,16 @@ def test_all_periods_report_scans_outcomes_once(spark, small_dir):
     plan = _plan(jobs.district_report_all_periods(spark, small_dir))
     scans = _outcome_scans(plan)
     assert len(scans) == 1, scans
+
+
+def test_row_level_rates_join_never_shuffles_the_rows(spark, small_dir):
+    plan = _plan(jobs.cohort_with_stratum_rates(spark, small_dir))
+    assert len(_outcome_scans(plan)) == 1
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_distinct_student_estimate_reads_the_cohort_once_after_materializing_sketches(spark, small_dir):
+    plan = _plan(jobs.approx_distinct_students(spark, small_dir))
+    assert len(_outcome_scans(plan)) == 1
+    assert "HyperLogLogPlusPlus" not in plan and "approx_count_distinct" not in plan
