@@ -110,3 +110,69 @@ def district_rate_trend(outcomes: DataFrame, spec: ReportSpec = DISTRICT_SPEC) -
         per = per.withColumn(f"{m.name}_change", F.col(f"{m.name}_rate") - F.col(f"prev_{m.name}_rate"))
         out += [f"{m.name}_rate", f"prev_{m.name}_rate", f"{m.name}_change"]
     return per.select(*out)
+
+
+TRANSITIONS = (("fail_fail", 0, 0), ("fail_pass", 0, 1), ("pass_fail", 1, 0), ("pass_pass", 1, 1))
+
+
+def pass_transitions(outcomes: DataFrame, spec: ReportSpec = DISTRICT_SPEC, student_col: str = "student_key") -> DataFrame:
+    """Pass status of the same students in consecutive periods, counted per period pair
+    and measure.
+
+    A student passes a measure in a well-formed period when any of their cohort rows of
+    that period passes (repeated rows and several sittings count once). Students with
+    cohort rows in a period and in the calendar period one year later are counted in
+    the four cells fail_fail, fail_pass, pass_fail and pass_pass; keep_rate is the share
+    of passing students who pass again, rise_rate the share of failing students who
+    pass the next year.
+
+    Rows are first reduced to one per (student, period) with partial aggregation, so a
+    student with very many rows still yields one row per period; the window that finds
+    the previous period is partitioned by student and holds at most one row per period.
+    """
+    from cohort_rates.functions.flags import pass_flag
+
+    p = spec.period_col
+    kept = outcomes.where(F.coalesce(well_formed_period(p), F.lit(False)) & status_kept(spec))
+    per = kept.groupBy(student_col, p).agg(
+        *[F.max(pass_flag(m.level_col, spec.passing_levels)).alias(f"_{m.name}") for m in spec.measures]
+    ).withColumn("_year", period_start_year(p))
+    w = Window.partitionBy(student_col).orderBy("_year").rangeBetween(-1, -1)
+    paired = per.select(
+        F.first(p).over(w).alias("from_period"),
+        F.col(p).alias("to_period"),
+        *[F.first(f"_{m.name}").over(w).alias(f"_{m.name}_before") for m in spec.measures],
+        *[F.col(f"_{m.name}").alias(f"_{m.name}_after") for m in spec.measures],
+    ).where(F.col("from_period").isNotNull())
+    long = paired.select(
+        "from_period",
+        "to_period",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m.name).alias("measure"),
+                        F.col(f"_{m.name}_before").alias("before"),
+                        F.col(f"_{m.name}_after").alias("after"),
+                    )
+                    for m in spec.measures
+                ]
+            )
+        ),
+    )
+    counted = long.groupBy("from_period", "to_period", "measure").agg(
+        F.count(F.lit(1)).alias("students"),
+        *[
+            F.count_if((F.col("before") == b) & (F.col("after") == a)).alias(name)
+            for name, b, a in TRANSITIONS
+        ],
+    )
+    return counted.select(
+        "from_period",
+        "to_period",
+        "measure",
+        "students",
+        *[name for name, _, _ in TRANSITIONS],
+        safe_ratio("pass_pass", F.col("pass_fail") + F.col("pass_pass")).alias("keep_rate"),
+        safe_ratio("fail_pass", F.col("fail_fail") + F.col("fail_pass")).alias("rise_rate"),
+    ).orderBy("from_period", "measure")

@@ -450,6 +450,11 @@ def district_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.district_rate_trend(read_outcomes(spark, tables_dir))
 
 
+def pass_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same students' pass status in consecutive periods, per period pair and measure."""
+    return profiles.pass_transitions(read_outcomes(spark, tables_dir))
+
+
 # ---- the agency register --------------------------------------------------------------
 
 
