@@ -51,3 +51,10 @@ def test_distinct_student_estimate_reads_the_cohort_once_after_materializing_ske
     plan = _plan(jobs.approx_distinct_students(spark, small_dir))
     assert len(_outcome_scans(plan)) == 1
     assert "HyperLogLogPlusPlus" not in plan and "approx_count_distinct" not in plan
+
+
+def test_period_comparison_scans_outcomes_once(spark, small_dir):
+    plan = _plan(jobs.district_report_compare_years(spark, small_dir))
+    scans = _outcome_scans(plan)
+    assert len(scans) == 1, scans
+    assert "In(school_year" in scans[0] or "school_year IN" in scans[0]
