@@ -10,9 +10,10 @@ partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_rates.operators.sequence import with_previous
 from cohort_rates.sources.tables import require_columns
 
 AGENCY_REGISTER_COLUMNS = ("agency_key", "agency_name", "agency_type", "parent_key", "updated_at")
@@ -53,18 +54,19 @@ def upsert_agencies(register: DataFrame | None, changes: DataFrame) -> DataFrame
 def agency_name_changes(versions: DataFrame) -> DataFrame:
     """Every version after the first of a key that has several, with the name before it.
 
-    Versions are ordered by updated_at, then name with null first. The window is
-    partitioned by agency key and holds one agency's few versions.
+    Versions are ordered by updated_at, then name with null first. The previous version
+    is found by a global sort rather than a window per key, so an agency with a very
+    large number of versions is still spread over many tasks.
     """
     require_columns(versions, ("agency_key", "agency_name", "updated_at"), "agencies")
-    w = Window.partitionBy("agency_key").orderBy(
-        F.col("updated_at").asc(), F.col("agency_name").asc_nulls_first()
-    )
-    ranked = versions.select(
+    rows = versions.select("agency_key", "updated_at", "agency_name")
+    ranked = with_previous(
+        rows,
         "agency_key",
-        "updated_at",
-        "agency_name",
-        F.lag("agency_name").over(w).alias("previous_name"),
-        F.row_number().over(w).alias("_pos"),
+        [F.col("updated_at").asc(), F.col("agency_name").asc_nulls_first()],
+        ["agency_name"],
+        prefix="previous_",
+    )
+    return ranked.where(F.col("_has_previous")).select(
+        "agency_key", "updated_at", "agency_name", F.col("previous_agency_name").alias("previous_name")
     )
-    return ranked.where(F.col("_pos") > 1).drop("_pos")
