@@ -25,10 +25,12 @@ def directory(agencies: DataFrame, facts: DataFrame, fact_key: str = "district_k
     A repeated agency key keeps all its rows; rows are not sorted here.
     """
     require_columns(agencies, ("agency_key", "agency_name"), "agencies")
-    require_columns(facts, (fact_key,), "facts")
-    # A semi join keeps each agency row once however often its key repeats in the
-    # facts, so the fact keys need no separate distinct (and its extra shuffle).
-    keys = facts.select(F.col(fact_key).alias("_fact_key"))
+    # The fact keys are made distinct first: facts repeat a district key in many rows,
+    # and without the distinct every repeat of one key would be shuffled to the single
+    # task that joins that key (the right side of a semi join cannot be split for
+    # skew). Partial aggregation folds the repeats within each task, and the distinct
+    # keys, one row per district, are small enough for adaptive execution to broadcast.
+    keys = distinct_keys(facts, fact_key).select(F.col(fact_key).alias("_fact_key"))
     return (
         agencies.select("agency_key", "agency_name")
         .join(keys, F.col("agency_key") == F.col("_fact_key"), "left_semi")
