@@ -53,9 +53,7 @@ def approx_distinct_students(
             F.approx_count_distinct(student_col, rsd).alias("_hll"),
         )
     )
-    small = broadcast_if_small(
-        materialize(est.where(F.col("_hll") < exact_below).select(F.col(g).alias("_small_key")))
-    )
+    small = broadcast_if_small(est.where(F.col("_hll") < exact_below).select(F.col(g).alias("_small_key")))
     small_rows = cohort.join(small, cohort[g].eqNullSafe(small["_small_key"]), "left_semi")
     exact = (
         small_rows.groupBy(g, student_col)
