@@ -30,8 +30,9 @@ def breakdown_columns(spec: ReportSpec = DISTRICT_SPEC) -> list[str]:
     return cols
 
 
-def breakdown_aggs(spec: ReportSpec = DISTRICT_SPEC) -> list[Column]:
-    """Aggregate expressions over cells (rows, <m>_passes) for the wide breakdown."""
+def breakdown_aggs_sql(spec: ReportSpec = DISTRICT_SPEC) -> list[str]:
+    """SQL text of the wide breakdown's aggregates over cells (rows, <m>_passes), each
+    with its output name."""
     aggs = []
     code = ident(spec.stratum_col)
     for name, codes in spec.categories:
@@ -39,12 +40,15 @@ def breakdown_aggs(spec: ReportSpec = DISTRICT_SPEC) -> list[Column]:
         member = f"coalesce({code} IN ({in_list(codes)}), false)"
         sources = [("total", "rows")] + [(f"{m.name}_count", f"{m.name}_passes") for m in spec.measures]
         for out, src in sources:
-            aggs.append(
-                F.expr(f"CAST(sum(CASE WHEN {member} THEN {ident(src)} ELSE 0 END) AS BIGINT)").alias(f"{c}_{out}")
-            )
+            aggs.append(f"CAST(sum(CASE WHEN {member} THEN {ident(src)} ELSE 0 END) AS BIGINT) AS {ident(f'{c}_{out}')}")
     return aggs
 
 
+def breakdown_aggs(spec: ReportSpec = DISTRICT_SPEC) -> list[Column]:
+    """Aggregate expressions over cells (rows, <m>_passes) for the wide breakdown."""
+    return [F.expr(text) for text in breakdown_aggs_sql(spec)]
+
+
 def category_breakdown(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, by: Sequence[str] = ()) -> DataFrame:
     """Wide, zero-filled cross-tab: one row per group, 3 columns per category."""
     cells = stratum_cells(cohort, spec, by)

@@ -22,12 +22,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_rates.functions.stats import exact_sum, safe_ratio, wilson_lower
-from cohort_rates.operators.breakdown import breakdown_aggs, breakdown_columns
+from cohort_rates.functions.sqltext import ident
+from cohort_rates.functions.stats import safe_ratio, safe_ratio_sql, wilson_lower, wilson_lower_sql
+from cohort_rates.operators.breakdown import breakdown_aggs_sql, breakdown_columns
 from cohort_rates.operators.cohort import select_cohort
 from cohort_rates.operators.directory import directory, name_groups
 from cohort_rates.operators.rates import stratum_cells
-from cohort_rates.operators.standardize import join_stratum_rates, stratum_rates_from_cells
 from cohort_rates.sources.tables import require_columns
 from cohort_rates.spec import DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS, ReportSpec
 
@@ -60,28 +60,49 @@ def measures_from_cells(
     """Every per-group measure of the report from (by..., group, stratum) cells.
 
     Columns: by..., group, total, <m>_count, <m>_rate, <m>_expected, [breakdown], <m>_lower.
+
+    Written as one SQL statement over the cells: the per-stratum rates, their null-safe
+    join back to the cells and the fused per-group aggregation. Spark analyses one
+    statement instead of a dozen chained DataFrame steps, which keeps the cost of
+    building the plan low; the plan itself is the same.
     """
     zz = spec.z if z is None else z
-    strata = stratum_rates_from_cells(cells, spec, by)
-    rated = join_stratum_rates(cells, strata, spec, by)
-    aggs = [F.sum("rows").cast("long").alias("total")]
-    aggs += [F.sum(f"{m.name}_passes").cast("long").alias(f"{m.name}_count") for m in spec.measures]
+    q = ident
+    ms = [m.name for m in spec.measures]
+    keys = [q(b) for b in by]
+    stratum, group = q(spec.stratum_col), q(spec.group_col)
+    rows = q("rows")
+    strata_keys = ", ".join([*keys, stratum])
+    strata = (
+        f"SELECT {strata_keys}, sum({rows}) AS _rows, "
+        + ", ".join(f"sum({q(m + '_passes')}) AS {q('_' + m + '_k')}" for m in ms)
+        + f" FROM {{cells}} GROUP BY {strata_keys}"
+    )
+    stratum_rates = ", ".join(
+        f"{safe_ratio_sql('s.' + q('_' + m + '_k'), 's._rows')} AS {q('stratum_' + m + '_rate')}" for m in ms
+    )
+    on = " AND ".join(f"c.{k} <=> s.{k}" for k in [stratum, *keys])
+    rated = f"SELECT c.*, {stratum_rates} FROM {{cells}} c JOIN ({strata}) s ON {on}"
+    group_keys = ", ".join([*keys, group])
+    aggs = [f"CAST(sum({rows}) AS BIGINT) AS total"]
+    aggs += [f"CAST(sum({q(m + '_passes')}) AS BIGINT) AS {q(m + '_count')}" for m in ms]
     aggs += [
-        exact_sum(F.col("rows") * F.col(f"stratum_{m.name}_rate")).alias(f"_{m.name}_e") for m in spec.measures
+        f"sum(CAST({rows} * {q('stratum_' + m + '_rate')} AS DECIMAL(38,18))) AS {q('_' + m + '_e')}" for m in ms
     ]
     if breakdown:
-        aggs += breakdown_aggs(spec)
-    per_group = rated.groupBy(*by, spec.group_col).agg(*aggs)
-    ms = spec.measures
-    cols = [*by, spec.group_col, "total"]
-    cols += [f"{m.name}_count" for m in ms]
-    cols += [safe_ratio(f"{m.name}_count", "total").alias(f"{m.name}_rate") for m in ms]
-    cols += [safe_ratio(f"_{m.name}_e", "total").alias(f"{m.name}_expected") for m in ms]
+        aggs += breakdown_aggs_sql(spec)
+    per_group = f"SELECT {group_keys}, {', '.join(aggs)} FROM ({rated}) GROUP BY {group_keys}"
+    outs = [group_keys, "total"]
+    outs += [q(m + "_count") for m in ms]
+    outs += [f"{safe_ratio_sql(q(m + '_count'), 'total')} AS {q(m + '_rate')}" for m in ms]
+    outs += [f"{safe_ratio_sql(q('_' + m + '_e'), 'total')} AS {q(m + '_expected')}" for m in ms]
     if breakdown:
-        cols += breakdown_columns(spec)
-    return per_group.select(*cols).withColumns(
-        {f"{m.name}_lower": wilson_lower(f"{m.name}_rate", "total", zz) for m in ms}
-    )
+        outs += [q(c) for c in breakdown_columns(spec)]
+    outs += [
+        f"{wilson_lower_sql(safe_ratio_sql(q(m + '_count'), 'total'), 'total', zz)} AS {q(m + '_lower')}" for m in ms
+    ]
+    statement = f"SELECT {', '.join(outs)} FROM ({per_group})"
+    return cells.sparkSession.sql(statement, cells=cells)
 
 
 def group_measures(
