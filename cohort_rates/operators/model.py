@@ -81,6 +81,13 @@ def model_expected_rates(
     )
     checkpoint_root(cohort.sparkSession)
     cells = cells.checkpoint(eager=True)
+    if cells.isEmpty():
+        # A period without cohort rows has nothing to fit: an empty result, full schema.
+        return cells.select(
+            g,
+            F.col("rows").cast("long").alias("rows"),
+            *[F.lit(None).cast("double").alias(f"{m.name}_expected") for m in spec.measures],
+        )
     feature_cells = cells.groupBy(*cat_cols).agg(
         F.sum("rows").alias("rows"), *[F.sum(f"_{m.name}_k").alias(f"_{m.name}_k") for m in spec.measures]
     )

@@ -71,3 +71,9 @@ def test_cell_weighted_fit_matches_a_fit_on_raw_rows(spark, small_dir):
     assert model.keys() == brute.keys()
     for key, p in brute.items():
         assert model[key] == pytest.approx(p, abs=1e-4)
+
+
+def test_period_without_rows_gives_an_empty_result_with_all_columns(spark, small_dir):
+    df = jobs.expected_rates_model(spark, small_dir, period="1999-00")
+    assert df.columns == ["district_key", "rows", "math_expected", "reading_expected"]
+    assert df.count() == 0
