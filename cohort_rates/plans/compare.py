@@ -1,8 +1,8 @@
 """Report views that line rows up against the register or against another period.
 
-* `named_school_report`: the per-school measures with each school's current name and
-  the district it belongs to, taken from the agency register, so school rows can be
-  read without a second lookup.
+* `named_school_report`, `school_gap_scores`: per-school measures or gap scores with
+  each school's current name and the district it belongs to, taken from the agency
+  register, so school rows can be read without a second lookup.
 * `compare_periods`: one row per report district with the measures of two periods side
   by side and their change; both periods come from one scan of the outcomes, with the
   period as one more grouping key, and are folded into columns by a conditional
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohort_rates.operators.agencies import current_agencies
 from cohort_rates.operators.cohort import select_cohort
 from cohort_rates.operators.directory import directory, name_groups
+from cohort_rates.operators.standardize import expected_gap_scores
 from cohort_rates.plans.report import group_measures, school_report
 from cohort_rates.sources.tables import require_columns
 from cohort_rates.spec import DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS, ReportSpec
@@ -35,16 +36,14 @@ COMPARED_MEASURES = (
 )
 
 
-def named_school_report(outcomes: DataFrame, agencies: DataFrame, period: str, z: float = DEFAULT_Z) -> DataFrame:
-    """School measures of one period with the school's name and parent district.
+def name_schools(measures: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Per-school rows with the school's current name, parent district and its name.
 
-    One row per non-null school with cohort rows. Names come from the current version
-    of each agency (latest updated_at), so a renamed school still gives one row; a
-    school key that is not a school in the register keeps its measures with null
-    names. Sorted by school key.
+    `measures` has a school_key column. Names come from the current version of each
+    agency (latest updated_at), so a renamed school still gives one row; a key that is
+    not a school in the register keeps its row with null names. Sorted by school key.
     """
     require_columns(agencies, ("agency_key", "agency_name", "agency_type", "parent_key", "updated_at"), "agencies")
-    measures = school_report(outcomes, period, z=z)
     register = current_agencies(agencies)
     schools = register.where(F.col("agency_type") == F.lit("school")).select(
         F.col("agency_key").alias("school_key"),
@@ -63,6 +62,26 @@ def named_school_report(outcomes: DataFrame, agencies: DataFrame, period: str, z
     )
 
 
+def named_school_report(outcomes: DataFrame, agencies: DataFrame, period: str, z: float = DEFAULT_Z) -> DataFrame:
+    """School measures of one period with the school's name and parent district.
+
+    One row per non-null school with cohort rows, named as in `name_schools`.
+    """
+    return name_schools(school_report(outcomes, period, z=z), agencies)
+
+
+def school_gap_scores(outcomes: DataFrame, agencies: DataFrame, period: str) -> DataFrame:
+    """Per named school: passes against those expected from its code mix, as z-scores.
+
+    Code rates come from the whole cohort of the period (rows without a school count
+    in them); one row per non-null school, named as in `name_schools`.
+    """
+    spec = DISTRICT_SPEC.with_group("school_key")
+    cohort = select_cohort(outcomes, period, spec, columns=(spec.group_col, spec.stratum_col, *spec.level_cols))
+    scores = expected_gap_scores(cohort, spec).where(F.col("school_key").isNotNull())
+    return name_schools(scores, agencies)
+
+
 def compare_periods(
     outcomes: DataFrame,
     agencies: DataFrame,

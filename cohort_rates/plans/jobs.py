@@ -331,6 +331,11 @@ def school_directory_report(
     return compare.named_school_report(read_outcomes(spark, tables_dir), read_table(spark, tables_dir, "agencies"), period, z)
 
 
+def school_gap_scores(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Per named school: passes against those expected from its code mix, as z-scores."""
+    return compare.school_gap_scores(read_outcomes(spark, tables_dir), read_table(spark, tables_dir, "agencies"), period)
+
+
 def district_report_compare_years(
     spark: SparkSession,
     tables_dir: str,

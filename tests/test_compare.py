@@ -104,3 +104,17 @@ def test_named_school_report_uses_current_register(tables):
         (102, "South School", 10, "Alder Two", 1, 0),
         (301, None, None, None, 1, 1),
     ]
+
+
+def test_school_gap_scores_use_whole_cohort_code_rates(tables):
+    from cohort_rates.plans.compare import school_gap_scores
+
+    outcomes, agencies, _ = tables
+    rows = {r.school_key: r for r in school_gap_scores(outcomes, agencies, B).collect()}
+    assert sorted(rows) == [101, 102, 301]
+    # In the later period CD passes math at 1.0 (the row without a school included) and N at 0.5.
+    assert (rows[101].school_name, rows[101].math_count, rows[101].math_expected_count) == ("North School Renamed", 2, 2.0)
+    assert rows[101].math_gap_z is None
+    assert rows[102].math_gap_z == pytest.approx(-1.0)
+    assert rows[301].math_gap_z == pytest.approx(1.0) and rows[301].school_name is None
+    assert rows[102].reading_expected_count == pytest.approx(0.0) and rows[102].reading_gap_z is None
