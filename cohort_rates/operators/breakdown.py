@@ -101,3 +101,43 @@ def category_rates(
         "rows",
         *[safe_ratio(f"_{m.name}_k", "rows").alias(f"{m.name}_rate") for m in spec.measures],
     )
+
+
+def category_gaps(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, z: float | None = None) -> DataFrame:
+    """Per (group, category): rows, pass rates, the category's rates over the whole
+    cohort, the gaps between them and Wilson lower bounds on the group's rates.
+
+    Both sides come from the same (group, code) cells. The cohort-wide table has one
+    row per category of the spec, a size fixed by the spec, so it is broadcast to the
+    per-group rows. Rows in no category are left out; null groups are kept.
+    """
+    from cohort_rates.functions.stats import wilson_lower
+
+    zz = spec.z if z is None else z
+    ms = [m.name for m in spec.measures]
+    cells = stratum_cells(cohort, spec).withColumn("category", category_of(spec)).where(F.col("category").isNotNull())
+    per_group = cells.groupBy(spec.group_col, "category").agg(
+        F.sum("rows").cast("long").alias("rows"), *[F.sum(f"{m}_passes").alias(f"_{m}_k") for m in ms]
+    )
+    overall = cells.groupBy("category").agg(
+        F.sum("rows").alias("_all_rows"), *[F.sum(f"{m}_passes").alias(f"_all_{m}_k") for m in ms]
+    )
+    overall_rates = overall.select(
+        "category", *[safe_ratio(f"_all_{m}_k", "_all_rows").alias(f"statewide_{m}_rate") for m in ms]
+    )
+    rated = per_group.join(F.broadcast(overall_rates), on="category").select(
+        spec.group_col,
+        "category",
+        "rows",
+        *[safe_ratio(f"_{m}_k", "rows").alias(f"{m}_rate") for m in ms],
+        *[f"statewide_{m}_rate" for m in ms],
+    )
+    return rated.select(
+        spec.group_col,
+        "category",
+        "rows",
+        *[f"{m}_rate" for m in ms],
+        *[f"statewide_{m}_rate" for m in ms],
+        *[(F.col(f"{m}_rate") - F.col(f"statewide_{m}_rate")).alias(f"{m}_gap") for m in ms],
+        *[wilson_lower(f"{m}_rate", "rows", zz).alias(f"{m}_lower") for m in ms],
+    )

@@ -216,6 +216,22 @@ def district_category_rates(spark: SparkSession, tables_dir: str, period: str =
     return breakdown.category_rates(_cohort(spark, tables_dir, period))
 
 
+def district_category_gaps(
+    spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, z: float = DEFAULT_Z
+) -> DataFrame:
+    """Per report district and category: pass rates against the category's rates over
+    the whole cohort, with the gaps and Wilson lower bounds."""
+    gaps = breakdown.category_gaps(
+        _cohort(spark, tables_dir, period, ("district_key", "disability_code", "math_level", "reading_level")), z=z
+    )
+    named = directory.name_groups(
+        directory.directory(read_agencies(spark, tables_dir), read_facts(spark, tables_dir)), gaps
+    )
+    return named.select("district_key", "agency_name", *gaps.columns[1:]).orderBy(
+        F.col("district_key").asc_nulls_first(), "category"
+    )
+
+
 def category_statewide_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and pass rates per (period, category) over the whole cohort; NONE for the rest."""
     outcomes = read_outcomes(spark, tables_dir).where(F.col("school_year").isNotNull())

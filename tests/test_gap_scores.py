@@ -46,3 +46,19 @@ def test_gap_scores_match_row_by_row_sums(spark):
             assert row[f"{name}_gap_z"] is None
         else:
             assert row[f"{name}_gap_z"] == pytest.approx(z)
+
+
+def test_category_gaps_against_cohort_wide_category_rates(spark):
+    from cohort_rates.operators.breakdown import category_gaps
+
+    cohort = select_cohort(spark.createDataFrame(OUTCOMES, OUTCOME_SCHEMA), Y)
+    got = {(r.district_key, r.category): r for r in category_gaps(cohort).collect()}
+    # CD passes math in 3 of 4 cohort rows (the row without a district included); MISC
+    # (H, V, OI, Y, TBI) in 1 of 6.
+    cd = got[(10, "CD")]
+    assert (cd.rows, cd.math_rate, cd.statewide_math_rate) == (2, 1.0, 0.75)
+    assert cd.math_gap == pytest.approx(0.25)
+    assert got[(30, "MISC")].math_gap == pytest.approx(1 / 3 - 1 / 6)
+    assert got[(20, "MISC")].math_gap == pytest.approx(-1 / 6)
+    assert got[(20, "MISC")].math_lower == 0.0
+    assert (None, "CD") in got and (20, "ZZ") not in got
