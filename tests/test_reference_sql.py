@@ -37,3 +37,12 @@ def test_other_period_matches(spark, tables):
     got = jobs.district_report(spark, path, period="2014-15").toPandas()
     want = con.sql(reference_sql("district_report", period="2014-15")).df()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize(
+    "name", ["district_report", "district_report_all_periods", "expected_rates", "district_category_gaps"]
+)
+def test_report_queries_match_reference_sql_on_larger_tables(spark, mid_dir, name):
+    con = duckdb_views(mid_dir)
+    got = getattr(jobs, name)(spark, mid_dir).toPandas()
+    assert_same_rows(got, con.sql(reference_sql(name)).df())
