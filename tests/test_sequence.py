@@ -51,3 +51,10 @@ def test_hot_key_is_spread_over_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
     assert tasks > 1
     assert rows == {t: (t - 1 if t > 0 else None) for t in range(5000)}
+
+
+def test_empty_input_gives_empty_output_with_all_columns(spark):
+    df = spark.createDataFrame([], "k bigint, t bigint, v string")
+    got = with_previous(df, "k", [F.col("t").asc()], ["v"])
+    assert got.columns == ["k", "t", "v", "previous_v", "_has_previous"]
+    assert got.count() == 0
