@@ -168,7 +168,9 @@ def expected_rates_from_base(
     )
 
 
-def expected_gap_scores(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC) -> DataFrame:
+def expected_gap_scores(
+    cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, drop_null_group: bool = False
+) -> DataFrame:
     """Per group and measure: passes, passes expected from the code mix, and the gap in
     standard deviations.
 
@@ -179,6 +181,9 @@ def expected_gap_scores(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC) ->
     never). E and V are sums over (group, code) cells, taken in exact decimal arithmetic.
 
     Columns: group, total, then per measure <m>_count, <m>_expected_count, <m>_gap_z.
+    With `drop_null_group` the null group is left out after aggregation (by a filter
+    on the count of the key, which Spark cannot push into one branch of the plan only);
+    its rows still count in the code rates.
     """
     cells = cells_with_stratum_rates(cohort, spec)
     aggs = [F.sum("rows").cast("long").alias("total")]
@@ -189,7 +194,10 @@ def expected_gap_scores(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC) ->
             exact_sum(F.col("rows") * r).alias(f"_{m.name}_e"),
             exact_sum(F.col("rows") * r * (F.lit(1.0) - r)).alias(f"_{m.name}_v"),
         ]
+    aggs.append(F.count(spec.group_col).alias("_keyed"))
     per_group = cells.groupBy(spec.group_col).agg(*aggs)
+    if drop_null_group:
+        per_group = per_group.where(F.col("_keyed") > 0)
     cols = [spec.group_col, "total"]
     for m in spec.measures:
         e = F.col(f"_{m.name}_e").cast("double")

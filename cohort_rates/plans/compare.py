@@ -78,7 +78,7 @@ def school_gap_scores(outcomes: DataFrame, agencies: DataFrame, period: str) ->
     """
     spec = DISTRICT_SPEC.with_group("school_key")
     cohort = select_cohort(outcomes, period, spec, columns=(spec.group_col, spec.stratum_col, *spec.level_cols))
-    scores = expected_gap_scores(cohort, spec).where(F.col("school_key").isNotNull())
+    scores = expected_gap_scores(cohort, spec, drop_null_group=True)
     return name_schools(scores, agencies)
 
 

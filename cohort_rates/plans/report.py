@@ -56,11 +56,18 @@ def measures_from_cells(
     by: Sequence[str] = (),
     z: float | None = None,
     breakdown: bool = True,
+    drop_null_group: bool = False,
 ) -> DataFrame:
     """Every per-group measure of the report from (by..., group, stratum) cells.
 
     Columns: by..., group, total, <m>_count, <m>_rate, <m>_expected, [breakdown], <m>_lower.
 
+    With `drop_null_group` the null group is left out after aggregation, by a HAVING
+    on an aggregate (count of the key) rather than a filter on the key: a filter on
+    the key would be pushed below the aggregation into the per-group branch only, the
+    two branches over the cells would then differ and the outcomes would be read twice.
+    The null group's rows still count in the stratum rates.
+
     Written as one SQL statement over the cells: the per-stratum rates, their null-safe
     join back to the cells and the fused per-group aggregation. Spark analyses one
     statement instead of a dozen chained DataFrame steps, which keeps the cost of
@@ -91,7 +98,8 @@ def measures_from_cells(
     ]
     if breakdown:
         aggs += breakdown_aggs_sql(spec)
-    per_group = f"SELECT {group_keys}, {', '.join(aggs)} FROM ({rated}) GROUP BY {group_keys}"
+    having = f" HAVING count({group}) > 0" if drop_null_group else ""
+    per_group = f"SELECT {group_keys}, {', '.join(aggs)} FROM ({rated}) GROUP BY {group_keys}{having}"
     outs = [group_keys, "total"]
     outs += [q(m + "_count") for m in ms]
     outs += [f"{safe_ratio_sql(q(m + '_count'), 'total')} AS {q(m + '_rate')}" for m in ms]
@@ -111,9 +119,10 @@ def group_measures(
     by: Sequence[str] = (),
     z: float | None = None,
     breakdown: bool = True,
+    drop_null_group: bool = False,
 ) -> DataFrame:
     """Every per-group measure of the report from one cohort, via its cells."""
-    return measures_from_cells(stratum_cells(cohort, spec, by), spec, by, z, breakdown)
+    return measures_from_cells(stratum_cells(cohort, spec, by), spec, by, z, breakdown, drop_null_group)
 
 
 def report_from_cells(
@@ -187,8 +196,7 @@ def school_report(outcomes: DataFrame, period: str, spec: ReportSpec | None = No
     """
     sp = spec or DISTRICT_SPEC.with_group("school_key")
     cohort = select_cohort(outcomes, period, sp, columns=(sp.group_col, sp.stratum_col, *sp.level_cols))
-    measures = group_measures(cohort, sp, z=z, breakdown=False)
-    return measures.where(F.col(sp.group_col).isNotNull())
+    return group_measures(cohort, sp, z=z, breakdown=False, drop_null_group=True)
 
 
 def statewide_summary(outcomes: DataFrame, spec: ReportSpec = DISTRICT_SPEC, z: float = DEFAULT_Z) -> DataFrame:

@@ -58,3 +58,16 @@ def test_period_comparison_scans_outcomes_once(spark, small_dir):
     scans = _outcome_scans(plan)
     assert len(scans) == 1, scans
     assert "In(school_year" in scans[0] or "school_year IN" in scans[0]
+
+
+def test_school_and_gap_queries_scan_outcomes_once(spark, small_dir):
+    for job in (
+        jobs.school_report,
+        jobs.school_directory_report,
+        jobs.expected_gap_scores,
+        jobs.school_gap_scores,
+        jobs.district_category_gaps,
+    ):
+        plan = _plan(job(spark, small_dir))
+        assert len(_outcome_scans(plan)) == 1, job.__name__
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
