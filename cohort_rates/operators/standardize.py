@@ -126,8 +126,14 @@ def cohort_with_stratum_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPE
 
 
 def expected_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, by: Sequence[str] = ()) -> DataFrame:
-    """<m>_expected per group: mean over its rows of their stratum's cohort-wide rate."""
-    cells = cells_with_stratum_rates(cohort, spec, by)
+    """<m>_expected per group: mean over its rows of their stratum's cohort-wide rate.
+
+    The per-group side reads only the row counts of the cells, so Spark prunes the pass
+    counts from it and it no longer matches the per-stratum side; the cells are
+    therefore materialized once, and both sides read them instead of the outcomes.
+    """
+    cells = materialize(stratum_cells(cohort, spec, by))
+    cells = join_stratum_rates(cells, stratum_rates_from_cells(cells, spec, by), spec, by)
     agg = cells.groupBy(*by, spec.group_col).agg(
         F.sum("rows").alias("_n"),
         *[

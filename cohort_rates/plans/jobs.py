@@ -42,9 +42,16 @@ def _cohort(spark: SparkSession, tables_dir: str, period: str, columns=OUTCOME_C
     return cohort.select_cohort(read_outcomes(spark, tables_dir), period, DISTRICT_SPEC, columns)
 
 
-def _report(spark: SparkSession, tables_dir: str, period: str, z: float = DEFAULT_Z) -> report.Report:
+def _report(spark: SparkSession, tables_dir: str, period: str, z: float = DEFAULT_Z, view: bool = False) -> report.Report:
+    """The report of one period; `view` for callers that read only some of its columns
+    (the cells are then materialized so the outcomes are still read once)."""
     return report.build_report(
-        read_outcomes(spark, tables_dir), read_agencies(spark, tables_dir), read_facts(spark, tables_dir), period, z=z
+        read_outcomes(spark, tables_dir),
+        read_agencies(spark, tables_dir),
+        read_facts(spark, tables_dir),
+        period,
+        z=z,
+        materialize_cells=view,
     )
 
 
@@ -379,14 +386,14 @@ def cutoff_flags(
     spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, cutoff: float = 0.01
 ) -> DataFrame:
     """Report districts with whether their math rate is strictly above the cutoff."""
-    return derived.cutoff_flags(_report(spark, tables_dir, period).report, "math_rate", cutoff)
+    return derived.cutoff_flags(_report(spark, tables_dir, period, view=True).report, "math_rate", cutoff)
 
 
 def rate_histogram(
     spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, bins: int = 10, measure: str = "math"
 ) -> DataFrame:
     """Report districts per equal bin of a pass rate."""
-    return derived.share_histogram(_report(spark, tables_dir, period).report, f"{measure}_count", "total", bins)
+    return derived.share_histogram(_report(spark, tables_dir, period, view=True).report, f"{measure}_count", "total", bins)
 
 
 def category_share_histogram(
@@ -394,7 +401,7 @@ def category_share_histogram(
 ) -> DataFrame:
     """Report districts per equal bin of one category's share of enrolment."""
     return derived.share_histogram(
-        _report(spark, tables_dir, period).report, f"{category.lower()}_total", "total", bins
+        _report(spark, tables_dir, period, view=True).report, f"{category.lower()}_total", "total", bins
     )
 
 
@@ -407,7 +414,7 @@ def top_districts_by_lower_bound(
     z: float = DEFAULT_Z,
 ) -> DataFrame:
     """The k report districts with the highest Wilson lower bound."""
-    return derived.top_by_lower_bound(_report(spark, tables_dir, period, z).report, k, measure)
+    return derived.top_by_lower_bound(_report(spark, tables_dir, period, z, view=True).report, k, measure)
 
 
 def approx_district_rate_quantiles(
@@ -417,12 +424,12 @@ def approx_district_rate_quantiles(
     probabilities: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9),
 ) -> DataFrame:
     """Approximate quantiles of report districts' pass rates."""
-    return derived.rate_quantiles(_report(spark, tables_dir, period).report, probabilities)
+    return derived.rate_quantiles(_report(spark, tables_dir, period, view=True).report, probabilities)
 
 
 def observed_to_expected_ratio(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Observed over expected pass rate per report district."""
-    return derived.observed_to_expected(_report(spark, tables_dir, period).report)
+    return derived.observed_to_expected(_report(spark, tables_dir, period, view=True).report)
 
 
 def expected_gap_scores(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:

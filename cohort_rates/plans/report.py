@@ -28,6 +28,7 @@ from cohort_rates.operators.breakdown import breakdown_aggs_sql, breakdown_colum
 from cohort_rates.operators.cohort import select_cohort
 from cohort_rates.operators.directory import directory, name_groups
 from cohort_rates.operators.rates import stratum_cells
+from cohort_rates.operators.small_side import materialize
 from cohort_rates.sources.tables import require_columns
 from cohort_rates.spec import DEFAULT_Z, DISTRICT_SPEC, OUTCOME_COLUMNS, ReportSpec
 
@@ -147,18 +148,27 @@ def build_report(
     period: str,
     spec: ReportSpec = DISTRICT_SPEC,
     z: float = DEFAULT_Z,
+    materialize_cells: bool = False,
 ) -> Report:
     """The district report for one period and the directory returned beside it.
 
     One row per directory row whose district has cohort rows; a repeated agency key
     repeats its row. Sorted by district key, nulls first. A period without cohort rows
     gives an empty report with every column.
+
+    With `materialize_cells` the (district, code) cells are checkpointed first. Use it
+    when only some report columns are read: Spark then prunes the unused pass counts
+    from one of the two branches over the cells, the branches no longer match, and
+    without the checkpoint the outcomes would be read twice.
     """
     require_columns(outcomes, OUTCOME_COLUMNS + (spec.status_col,), "outcomes")
     cohort = select_cohort(
         outcomes, period, spec, columns=(spec.group_col, spec.stratum_col, *spec.level_cols)
     )
-    report = report_from_cells(stratum_cells(cohort, spec), agencies, facts, spec, z)
+    cells = stratum_cells(cohort, spec)
+    if materialize_cells:
+        cells = materialize(cells)
+    report = report_from_cells(cells, agencies, facts, spec, z)
     dir_df = directory(agencies, facts)
     return Report(report, dir_df.orderBy(F.col(spec.group_col).asc_nulls_first()))
 
