@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_rates.llm import exact_dedup, token_files
+from cohort_rates.llm import exact_dedup, jaccard_join, packing, separator_scan, token_files
 from cohort_rates.sources.tables import read_table
 
 
@@ -13,6 +13,21 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by near-equal sets of five-word runs."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences of 2048."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document lies in the corpus's token-id files, with a checksum of its ids."""
     return token_files.token_file_index(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per document, counted by scanning flat token files for separators."""
+    return separator_scan.document_token_counts(read_table(spark, tables_dir, "documents"))

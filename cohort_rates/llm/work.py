@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) ->
     A row is never cut, so a longer text makes a slice of its own.
     """
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column("text")).to_pylist()
+        sizes = pc.binary_length(batch.column("text")).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if i > start and total + size > max_bytes:
