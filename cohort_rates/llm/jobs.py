@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohort_rates.llm import exact_dedup, jaccard_join, packing, separator_scan, token_files
+from cohort_rates.llm import decontaminate, exact_dedup, jaccard_join, packing, quality, separator_scan, token_files
 from cohort_rates.sources.tables import read_table
 
 
@@ -31,3 +32,17 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per document, counted by scanning flat token files for separators."""
     return separator_scan.document_token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones outside a held-out fifth."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scores = quality.quality_scores(docs, quality.fit(quality.labelled_texts(docs, labels)))
+    passes = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scores.select("doc_id", quality.held_out(scores).alias("held_out"), "score", passes.alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents contain benchmark passages, replaced words included."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontaminate.benchmark_passages(docs, benchmark)

@@ -46,13 +46,15 @@ def unique_name(partition: int, suffix: str) -> str:
     return f"part-{partition:06d}-{uuid.uuid4().hex[:12]}{suffix}"
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of `batches` in slices of about `max_bytes` of their `text` column.
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20, text_column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in slices of about `max_bytes` of their text column.
 
     A row is never cut, so a longer text makes a slice of its own.
     """
     for batch in batches:
-        sizes = pc.binary_length(batch.column("text")).to_pylist()
+        sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if i > start and total + size > max_bytes:
