@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_rates.llm import decontaminate, exact_dedup, jaccard_join, packing, quality, separator_scan, token_files
+from cohort_rates.llm import (
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    language_model,
+    licences,
+    packing,
+    quality,
+    separator_scan,
+    token_files,
+)
 from cohort_rates.sources.tables import read_table
 
 
@@ -46,3 +56,16 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents contain benchmark passages, replaced words included."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontaminate.benchmark_passages(docs, benchmark)
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and statements in every document."""
+    return licences.licence_statements(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = language_model.text_scores(docs, language_model.train(docs.where(~language_model.held_out(docs))))
+    first, *rest = scores.columns
+    return scores.select(first, language_model.held_out(scores).alias("held_out"), *rest)

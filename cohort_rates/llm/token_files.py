@@ -41,12 +41,12 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, blocks = len(ids), -(-len(ids) // BLOCK)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    padded = np.zeros(blocks * BLOCK + COUNTS[0], np.uint64)
+    padded = np.zeros(blocks * BLOCK + COUNTS[0], np.uint32)
     padded[:n] = ids
     # The narrowest layout each id fits, then the widest of the next k ids for each k.
     need = np.full(len(padded), len(LAYOUTS) - 1, np.uint8)
     for _, bits in LAYOUTS[:-1]:
-        need -= padded < (1 << bits)
+        need -= padded < np.uint32(1 << bits)
     layout, widest = np.full(len(padded), len(LAYOUTS) - 1, np.uint8), need.copy()
     fits = {count: i for i, (count, _) in enumerate(LAYOUTS)}
     for k in range(2, COUNTS[0] + 1):
@@ -63,9 +63,11 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = at + step[at]
         on = at < last[block]
         at, block = at[on], block[on]
-    owners = np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    starts, owners = np.concatenate(starts)[order], owners[order]
+    per_block = np.bincount(np.concatenate(owners), minlength=blocks)
+    first, in_order = np.cumsum(per_block) - per_block, np.empty(per_block.sum(), np.int64)
+    for j, (at, block) in enumerate(zip(starts, owners)):
+        in_order[first[block] + j] = at
+    starts, owners = in_order, np.repeat(np.arange(blocks), per_block)
     chosen = layout[starts]
     words, bits, shift = chosen.astype(np.uint64), BITS[chosen], np.full(len(starts), 4, np.uint64)
     stop = np.minimum(starts + COUNTS[chosen], last[owners])
@@ -73,9 +75,9 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         held = starts + k < stop
         if not held.any():
             break
-        words[held] |= padded[starts[held] + k] << shift[held]
+        words[held] |= padded[starts[held] + k].astype(np.uint64) << shift[held]
         shift += bits
-    return words, np.bincount(owners, minlength=blocks)
+    return words, per_block
 
 
 def decode(words: np.ndarray, per_block: np.ndarray, n: int) -> np.ndarray:

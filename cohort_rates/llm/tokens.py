@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from string import punctuation
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
 
@@ -22,7 +23,7 @@ SPACES = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )  # Unicode white space, as the tokenizer's pattern understands it
 PARTS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-MAX_CACHED = 500_000  # words a worker remembers, and as many older ones: about 200 MB
+MAX_CACHED = 800_000  # words a worker remembers, and as many older ones: up to 320 MB
 MAX_WORD = 60  # characters; longer words are encoded each time
 
 
@@ -45,6 +46,7 @@ class _Words(dict):
         self.tokenizer, self.model, self.blank = tokenizer, tokenizer.model, blank
         self.plain = self if plain is None else plain
         self.alphabet = _byte_alphabet()
+        self.first = blank.translate(self.alphabet)
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -53,10 +55,13 @@ class _Words(dict):
         if word in self.older:
             ids = self.older[word]
         elif word.isalpha():  # one piece of the split pattern: straight to the vocabulary
-            piece = (self.blank + word).encode().decode("latin-1").translate(self.alphabet)
+            if word.isascii():
+                piece = self.first + word
+            else:
+                piece = self.first + word.encode().decode("latin-1").translate(self.alphabet)
             ids = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.plain[word[-1]]
+        elif (core := word.rstrip(punctuation)) != word and core.isalpha():
+            ids = self[core] + self.plain[word[len(core) :]]
         else:
             left, line_end, right = word.partition("\n")
             if left and right and left[-1] not in SPACES and right[0] not in SPACES:
