@@ -13,6 +13,7 @@ from cohort_rates.llm import (
     licences,
     packing,
     quality,
+    repeated_passages,
     separator_scan,
     token_files,
 )
@@ -69,3 +70,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_model.text_scores(docs, language_model.train(docs.where(~language_model.held_out(docs))))
     first, *rest = scores.columns
     return scores.select(first, language_model.held_out(scores).alias("held_out"), *rest)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
