@@ -97,13 +97,13 @@ class Model:
         return np.clip(votes / (weight.sum(1) + 1e-3), 0, 1)
 
 
-def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED, text_column: str = "text", label_column: str = "label") -> Model:
-    """Learn from up to `max_labelled` rows of (text, label 0 or 1), picked by a hash of their text.
+def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "label") -> Model:
+    """Learn from the rows of (text, label 0 or 1), which must be a sample of bounded size.
 
     Rows without a label are left out. Without any labelled row every score is 0.5.
     """
     rows = labelled.select(text_of(labelled, text_column).alias("text"), labelled[label_column].cast("int").alias("label"))
-    sample = rows.where("label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(max_labelled)
+    sample = rows.where("label in (0, 1)")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -153,7 +153,13 @@ def held_out(docs: DataFrame, id_column: str = "doc_id"):
     return F.crc32(docs[id_column].cast("string")) % 5 == 0
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, label) of the labelled documents outside the held-out fifth."""
-    known = labels.where(~held_out(labels)).select(F.col("doc_id").alias("__id"), F.col("quality").alias("label"))
-    return docs.join(known, docs["doc_id"] == known["__id"]).select(docs["text"].alias("text"), "label")
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """(text, label) of up to `max_labelled` labelled documents outside the held-out fifth.
+
+    They are picked by a hash of their ids from the labels alone, so that only the texts of
+    the sample leave the scan of the documents.
+    """
+    known = labels.where(~held_out(labels) & labels["quality"].isNotNull()).select("doc_id", "quality")
+    sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
+    sample = F.broadcast(sample.select(F.col("doc_id").alias("__id"), F.col("quality").alias("label")))
+    return docs.join(sample, docs["doc_id"] == sample["__id"]).select(docs["text"].alias("text"), "label")
