@@ -4,7 +4,8 @@
         --param period=2012-13
 
 Without --out the first rows are printed. Parameters are passed to the job as keyword
-arguments; whole numbers and decimals are converted, everything else stays text.
+arguments; whole numbers and decimals are converted, lists are given with commas between
+their items (periods=2012-13,2013-14), everything else stays text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ def _value(text: str):
     return text
 
 
+def _parameter(job, name: str, text: str):
+    """`text` as the job expects it: a comma-separated list where it takes a sequence."""
+    expected = inspect.signature(job).parameters.get(name)
+    if expected is not None and "Sequence" in str(expected.annotation):
+        return text.split(",")
+    return _value(text)
+
+
 def available_jobs() -> dict:
     return {
         name: fn
@@ -46,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     params = {}
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = _value(value)
+        params[name] = _parameter(table[args.job], name, value)
     spark = (
         SparkSession.builder.appName(f"cohort_rates {args.job}")
         .config("spark.ui.enabled", "false")

@@ -52,7 +52,7 @@ def well_formed_period(label: str | Column) -> Column:
     Null for a null label; false for blanks around it, other lengths or a wrong year.
     """
     lab = _col(label)
-    shape = lab.rlike(r"^[0-9]{4}-[0-9]{2}$")
+    shape = lab.rlike(r"\A[0-9]{4}-[0-9]{2}\z")
     start = F.substring(lab, 1, 4).try_cast("int")
     end = F.substring(lab, 6, 2).try_cast("int")
     return F.when(lab.isNull(), F.lit(None).cast("boolean")).otherwise(

@@ -71,18 +71,14 @@ def unmatched_districts(cohort_totals: DataFrame, directory_df: DataFrame, key:
     no directory row ('cohort_only', their rows), directory keys with no cohort rows
     ('directory_only', 0) and the null district ('null_district', its rows).
     """
-    dir_keys = directory_df.select(key).distinct()
-    present = cohort_totals.where(F.col(key).isNotNull())
-    cohort_only = present.join(dir_keys, on=key, how="left_anti").select(
-        key, F.lit("cohort_only").alias("side"), F.col("total").cast("long").alias("rows")
+    listed = directory_df.where(F.col(key).isNotNull()).select(F.col(key).alias("_listed")).distinct()
+    both = cohort_totals.join(listed, F.col(key) == F.col("_listed"), "full_outer")
+    side = (
+        F.when(F.col("total").isNull(), "directory_only").when(F.col(key).isNull(), "null_district").otherwise("cohort_only")
     )
-    directory_only = dir_keys.join(present.select(key), on=key, how="left_anti").select(
-        key, F.lit("directory_only").alias("side"), F.lit(0).cast("long").alias("rows")
+    return both.where(F.col(key).isNull() | F.col("_listed").isNull()).select(
+        F.coalesce(key, "_listed").alias(key), side.alias("side"), F.coalesce("total", F.lit(0)).cast("long").alias("rows")
     )
-    null_district = cohort_totals.where(F.col(key).isNull()).select(
-        key, F.lit("null_district").alias("side"), F.col("total").cast("long").alias("rows")
-    )
-    return cohort_only.unionByName(directory_only).unionByName(null_district)
 
 
 def fill_zero(df: DataFrame, text: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohort_rates.functions.flags import count_passes
 from cohort_rates.functions.stats import safe_ratio
-from cohort_rates.operators.small_side import broadcast_if_small, materialize
+from cohort_rates.operators.small_side import materialize
 from cohort_rates.spec import DISTRICT_SPEC, ReportSpec
 
 
@@ -29,44 +29,18 @@ def _group_counts(cohort: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def approx_distinct_students(
-    cohort: DataFrame,
-    spec: ReportSpec = DISTRICT_SPEC,
-    student_col: str = "student_key",
-    rsd: float = 0.01,
-    exact_below: int = 300,
+    cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, student_col: str = "student_key", log_entries: int = 14
 ) -> DataFrame:
-    """rows and an estimate of distinct students per group.
-
-    A HyperLogLog++ sketch per group (relative standard deviation `rsd`, merged across
-    tasks) gives the estimate; groups whose estimate is below `exact_below` are counted
-    exactly in a second, small aggregation over their rows only, so small groups get the
-    exact figure. The estimate never exceeds the row count.
+    """rows and an estimate of distinct students per group, in one pass.
 
-    The per-group estimates are materialized once and reused by both steps; the keys of
-    small groups are broadcast to the second scan when their number is within bound,
-    so the cohort is never shuffled by group just to find the small groups' rows.
+    Each group keeps a theta sketch of up to 2**log_entries students, merged across tasks.
+    The sketch is exact while all students fit; beyond that its standard error is below 1%.
+    The estimate never exceeds the row count.
     """
-    g = spec.group_col
-    est = materialize(
-        cohort.groupBy(g).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(student_col, rsd).alias("_hll"),
-        )
-    )
-    small = broadcast_if_small(est.where(F.col("_hll") < exact_below).select(F.col(g).alias("_small_key")))
-    small_rows = cohort.join(small, cohort[g].eqNullSafe(small["_small_key"]), "left_semi")
-    exact = (
-        small_rows.groupBy(g, student_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(g)
-        .agg(F.count(student_col).alias("_exact"))
-        .withColumnRenamed(g, "_exact_key")
-    )
-    joined = est.join(exact, est[g].eqNullSafe(exact["_exact_key"]), "left")
-    return joined.select(
-        g,
-        "rows",
-        F.least(F.coalesce(F.col("_exact"), F.col("_hll")), F.col("rows")).cast("long").alias("students_estimate"),
+    students = F.expr(f"theta_sketch_estimate(theta_sketch_agg({student_col}, {int(log_entries)}))")
+    counts = cohort.groupBy(spec.group_col).agg(F.count(F.lit(1)).alias("rows"), students.alias("_students"))
+    return counts.select(
+        spec.group_col, "rows", F.least(F.round("_students").cast("long"), F.col("rows")).alias("students_estimate")
     )
 
 
@@ -101,6 +75,7 @@ def _bootstrap_batches(
 ) -> Iterator[pd.DataFrame]:
     """Percentile intervals of resampled rates, one group per row.
 
+    The key comes as text: pandas would turn whole numbers beside a null into floats.
     Resampling n rows with replacement from a group with k passes gives a pass count
     distributed Binomial(n, k/n), so drawing that count is the same bootstrap as
     resampling the rows themselves, at the cost of one draw per replicate.
@@ -110,8 +85,8 @@ def _bootstrap_batches(
         lows = {m: np.empty(len(pdf)) for m in measures}
         highs = {m: np.empty(len(pdf)) for m in measures}
         for i, (k, n) in enumerate(zip(pdf[key].tolist(), pdf["total"].tolist())):
-            entropy = [seed, 0 if k is None or pd.isna(k) else 1, 0 if k is None or pd.isna(k) else int(k) & 0xFFFFFFFF,
-                       0 if k is None or pd.isna(k) else (int(k) >> 32) & 0xFFFFFFFF]
+            number = 0 if k is None else int(k)
+            entropy = [seed, int(k is not None), number & 0xFFFFFFFF, (number >> 32) & 0xFFFFFFFF]
             rng = np.random.default_rng(np.random.SeedSequence(entropy))
             for m in measures:
                 p = float(pdf[f"{m}_count"].iat[i]) / n
@@ -142,36 +117,38 @@ def bootstrap_rate_intervals(
     measures = [m.name for m in spec.measures]
     counts = _group_counts(cohort, spec)
     key_type = counts.schema[g].dataType.simpleString()
-    fields = [f"{g} {key_type}", "total bigint"]
+    fields = [f"{g} string", "total bigint"]
     for m in measures:
         fields += [f"{m}_rate double", f"{m}_low double", f"{m}_high double"]
     fields.append("replicates int")
     alpha = 1.0 - float(confidence)
-    return counts.mapInPandas(
+    found = counts.withColumn(g, F.col(g).cast("string")).mapInPandas(
         lambda it: _bootstrap_batches(it, g, measures, int(replicates), alpha, int(seed)), ", ".join(fields)
     )
+    return found.withColumn(g, F.col(g).cast(key_type))
 
 
-def fit_beta_prior(counts: DataFrame, count_col: str, total_col: str = "total") -> tuple[float, float]:
-    """Method-of-moments Beta(alpha, beta) prior for group pass rates.
+def fit_beta_priors(counts: DataFrame, count_cols: list[str], total_col: str = "total") -> list[tuple[float, float]]:
+    """A method-of-moments Beta(alpha, beta) prior of the group rates for each count column.
 
     With mu the pooled rate and s2 the size-weighted variance of group rates over D
     groups and N rows, a beta-binomial model gives s2 = mu(1-mu)(D/N + (1-D/N)/(M+1))
-    with M = alpha + beta; solving for M fits the prior. Only one aggregate row (five
-    sums) reaches the driver.
+    with M = alpha + beta; solving for M fits the prior. Only one aggregate row reaches
+    the driver, for all columns together.
     """
-    p = F.col(count_col) / F.col(total_col)
-    sums = counts.agg(
-        F.sum(total_col).alias("n"),
-        F.sum(count_col).alias("k"),
-        F.count(F.lit(1)).alias("d"),
-        F.sum(F.col(total_col) * p * p).alias("npp"),
-    ).first()
-    n, k, d = float(sums["n"] or 0), float(sums["k"] or 0), float(sums["d"] or 0)
+    sums = [F.sum(total_col).alias("n"), F.count(F.lit(1)).alias("d")]
+    for c in count_cols:
+        p = F.col(c) / F.col(total_col)
+        sums += [F.sum(c).alias(f"k_{c}"), F.sum(F.col(total_col) * p * p).alias(f"npp_{c}")]
+    row = counts.agg(*sums).first()
+    return [_beta_prior(*(float(row[x] or 0) for x in ("n", f"k_{c}", "d", f"npp_{c}"))) for c in count_cols]
+
+
+def _beta_prior(n: float, k: float, d: float, npp: float) -> tuple[float, float]:
     if n <= 0:
         return 1.0, 1.0
     mu = k / n
-    s2 = float(sums["npp"] or 0) / n - mu * mu
+    s2 = npp / n - mu * mu
     base = mu * (1 - mu)
     if base <= 0 or d >= n:
         return max(mu, 1e-9) * 1e9, max(1 - mu, 1e-9) * 1e9
@@ -187,10 +164,10 @@ def shrunk_group_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC) -> D
     Each measure gets its own Beta prior fitted over the groups; the shrunk rate is the
     posterior mean (k + alpha) / (n + alpha + beta), so small groups move most.
     """
-    counts = _group_counts(cohort, spec).where(F.col(spec.group_col).isNotNull())
+    counts = materialize(_group_counts(cohort, spec).where(F.col(spec.group_col).isNotNull()))
     cols = [spec.group_col, "total"]
-    for m in spec.measures:
-        a, b = fit_beta_prior(counts, f"{m.name}_count")
+    priors = fit_beta_priors(counts, [f"{m.name}_count" for m in spec.measures])
+    for m, (a, b) in zip(spec.measures, priors):
         cols += [
             safe_ratio(f"{m.name}_count", "total").alias(f"{m.name}_rate"),
             ((F.col(f"{m.name}_count") + F.lit(a)) / (F.col("total") + F.lit(a + b))).alias(f"{m.name}_shrunk"),

@@ -149,15 +149,19 @@ def expected_rates(cohort: DataFrame, spec: ReportSpec = DISTRICT_SPEC, by: Sequ
 
 
 def expected_rates_from_base(
-    target: DataFrame, base: DataFrame, spec: ReportSpec = DISTRICT_SPEC
+    cohort: DataFrame, period: str, base_period: str, spec: ReportSpec = DISTRICT_SPEC
 ) -> DataFrame:
-    """Expected rates of `target` cohort groups using stratum rates of the `base` cohort.
+    """Expected rates of the groups of `period` using the stratum rates of `base_period`.
+
+    `cohort` holds the rows of both periods; it is read once, for the cells of both.
 
     Rows whose code has no base rows count in neither numerator nor denominator;
     `covered` counts the rows used and the expected rate is null when none remain.
     """
-    base_rates = stratum_rates(base, spec)
-    cells = stratum_cells(target, spec)
+    p = spec.period_col
+    both = materialize(stratum_cells(cohort, spec, (p,)))
+    base_rates = stratum_rates_from_cells(both.where(F.col(p) == base_period).drop(p), spec)
+    cells = both.where(F.col(p) == period).drop(p)
     joined = join_stratum_rates(cells, base_rates, spec, how="left")
     covered = F.when(F.col(f"stratum_{spec.measures[0].name}_rate").isNotNull(), F.col("rows")).otherwise(0)
     agg = joined.groupBy(spec.group_col).agg(

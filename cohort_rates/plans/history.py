@@ -3,7 +3,9 @@
 All tables are Parquet folders partitioned by `school_year`. Replacing a period uses
 Spark's dynamic partition overwrite, which rewrites only the partitions present in the
 data being written and commits them through a staging folder, so other periods are
-never touched and a failed write leaves the previous version in place.
+never touched and a failed write leaves the previous version in place. Every period written
+also gets one row without a total, so a period whose report has become empty is replaced
+too; readers skip those rows.
 """
 
 from __future__ import annotations
@@ -47,8 +49,14 @@ def write_by_period(df: DataFrame, path: str, replace_periods_only: bool = True)
 
 def read_by_period(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a period-partitioned table with the period as a string column first."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(PERIOD, *[c for c in df.columns if c != PERIOD])
+    df = spark.read.schema(schema).parquet(path).where(F.col("total").isNotNull())
+    label = F.coalesce(PERIOD, F.lit("")).alias(PERIOD)  # an empty label is stored as null; no null is ever written
+    return df.select(label, *[c for c in df.columns if c != PERIOD])
+
+
+def with_period_rows(reports: DataFrame, labels: DataFrame) -> DataFrame:
+    """`reports` and one row without a total for each period of `labels`."""
+    return reports.unionByName(labels.select(PERIOD).distinct(), allowMissingColumns=True)
 
 
 def _report_schema(report_df: DataFrame) -> T.StructType:
@@ -70,10 +78,16 @@ def merge_report_history(
     overwrite. Running a period again replaces its rows, never duplicates them.
     Returns the history table as now stored.
     """
+    if isinstance(periods, str):
+        raise TypeError("periods must be a list of labels, not one text")
     spark = outcomes.sparkSession
     reports = build_report_all_periods(outcomes, agencies, facts, z=z, periods=periods)
     schema = _report_schema(reports)
-    write_by_period(reports, history_path)
+    if periods is None:
+        labels = outcomes.select(PERIOD).where(F.col(PERIOD).isNotNull())
+    else:
+        labels = spark.createDataFrame([(p,) for p in periods], f"{PERIOD} string")
+    write_by_period(with_period_rows(reports, labels), history_path)
     return read_by_period(spark, history_path, schema)
 
 
@@ -130,7 +144,8 @@ def build_reports_resumably(
     for start in range(0, len(todo), max(1, periods_per_job)):
         group = todo[start : start + max(1, periods_per_job)]
         reports = build_report_all_periods(outcomes, agencies, facts, z=z, periods=group)
-        write_by_period(reports, out_path)
+        labels_df = spark.createDataFrame([(p,) for p in group], f"{PERIOD} string")
+        write_by_period(with_period_rows(reports, labels_df), out_path)
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(p, stamp) for p in group], _done_schema()).write.mode("append").parquet(
             os.path.join(out_path, DONE_FOLDER)

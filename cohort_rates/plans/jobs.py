@@ -162,10 +162,8 @@ def expected_rates_base_period(
     base_period: str = DEFAULT_BASE_PERIOD,
 ) -> DataFrame:
     """Expected rates of `period` districts from the code pass rates of `base_period`."""
-    outcomes = read_outcomes(spark, tables_dir)
-    target = cohort.select_cohort(outcomes, period)
-    base = cohort.select_cohort(outcomes, base_period)
-    return standardize.expected_rates_from_base(target, base)
+    both = read_outcomes(spark, tables_dir).where(F.col("school_year").isin(period, base_period))
+    return standardize.expected_rates_from_base(cohort.select_cohort(both, None), period, base_period)
 
 
 def district_student_counts(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -543,16 +541,18 @@ def outcomes_file_ingest(
     tables_dir: str,
     target_path: str | None = None,
     quarantine_path: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load the outcome files into a table partitioned by period; rows with a null or
-    malformed period go to a quarantine table. Returns the accepted rows as stored."""
+    malformed period go to a quarantine table. Loading the same files, or the same
+    `load_id`, again replaces their rows. Returns the accepted rows of all loads."""
     from cohort_rates.sources.ingest import ingest_outcomes
     from cohort_rates.sources.tables import table_path
 
     work = None if target_path and quarantine_path else new_work_dir(spark, "outcomes-ingest")
     target = target_path or f"{work}/outcomes"
     quarantine = quarantine_path or f"{work}/quarantine"
-    return ingest_outcomes(spark, table_path(tables_dir, "outcomes"), target, quarantine).accepted
+    return ingest_outcomes(spark, table_path(tables_dir, "outcomes"), target, quarantine, load_id=load_id).accepted
 
 
 def expected_rates_model(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -591,13 +591,8 @@ def named_district_measures(spark: SparkSession, tables_dir: str, period: str =
 
 
 def named_category_breakdown(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Named report districts with the 24 category columns attached by a left join and
-    zero-filled, so a district without rows in a category shows 0."""
-    cohort_rows = _cohort(spark, tables_dir, period)
-    totals = rates.group_totals(cohort_rows)
+    """Named report districts with the 24 category columns, zero-filled, so a district without rows in a category shows 0."""
+    measures = report.group_measures(_cohort(spark, tables_dir, period))
     dir_df = directory.directory(read_agencies(spark, tables_dir), read_facts(spark, tables_dir))
-    named = directory.name_groups(dir_df, totals)
-    wide = breakdown.category_breakdown(cohort_rows).withColumnRenamed("district_key", "_bd_key")
-    joined = named.join(wide, named["district_key"] == wide["_bd_key"], "left").drop("_bd_key")
-    ordered = joined.select("district_key", "agency_name", "total", *breakdown.breakdown_columns())
-    return directory.fill_zero(ordered)
+    named = directory.name_groups(dir_df, measures)
+    return directory.fill_zero(named.select("district_key", "agency_name", "total", *breakdown.breakdown_columns()))

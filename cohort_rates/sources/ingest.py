@@ -9,6 +9,7 @@ to a quarantine table and nowhere else. Levels, codes and statuses are not clean
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +56,7 @@ def period_label_problem(label: str | Column = "school_year") -> Column:
     return (
         F.when(lab.isNull(), F.lit("missing period label"))
         .when(lab != F.trim(lab), F.lit("blanks around period label"))
-        .when(~lab.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.lit("period label not in YYYY-YY form"))
+        .when(~lab.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.lit("period label not in YYYY-YY form"))
         .when(~well_formed_period(lab), F.lit("second year does not follow the first"))
     )
 
@@ -74,22 +75,26 @@ def ingest_outcomes(
     target_path: str,
     quarantine_path: str,
     fmt: str = "parquet",
+    load_id: str | None = None,
     **options,
 ) -> Ingested:
-    """Load files at `source_path` into `target_path`, partitioned by period.
+    """Load files at `source_path` into `target_path`, partitioned by load and period.
 
-    Loading the same files again replaces the periods they hold instead of adding to
-    them (dynamic partition overwrite); other periods in the target stay. Rejected
-    rows replace the quarantine table. Returns both tables as written.
+    A load is named by `load_id`, or else by its source path. Loading it again replaces
+    its own rows, accepted and rejected; the rows of other loads stay, whichever periods
+    they hold. Large periods are spread over several files and small ones share a task.
+    Returns both tables with the rows of all loads.
     """
+    load = f"load={load_id or hashlib.sha256(source_path.encode()).hexdigest()[:16]}"
     split = split_by_period_label(read_outcome_files(spark, source_path, fmt, **options))
-    (
-        split.accepted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("school_year")
-        .parquet(target_path)
-    )
-    split.quarantined.write.mode("overwrite").parquet(quarantine_path)
-    accepted = spark.read.schema(OUTCOME_SCHEMA).parquet(target_path).select(*OUTCOME_ALL_COLUMNS)
-    quarantined = spark.read.parquet(quarantine_path)
-    return Ingested(accepted, quarantined)
+    balanced = split.accepted.hint("rebalance", "school_year")
+    balanced.write.mode("overwrite").partitionBy("school_year").parquet(f"{target_path}/{load}")
+    split.quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/{load}")
+    accepted = spark.read.schema(_stored(OUTCOME_SCHEMA)).parquet(target_path).select(*OUTCOME_ALL_COLUMNS)
+    rejected = spark.read.schema(_stored(split.quarantined.schema)).parquet(quarantine_path)
+    return Ingested(accepted, rejected.select(*split.quarantined.columns))
+
+
+def _stored(schema: T.StructType) -> T.StructType:
+    """`schema` with the column that names the load."""
+    return T.StructType([*schema.fields, T.StructField("load", T.StringType())])

@@ -1,33 +1,25 @@
 """Where jobs keep the tables they write: the session's shared checkpoint folder.
 
 Jobs that persist state (report history, resumable runs, stream logs) take an explicit
-path. When none is given they use a fresh folder under the folder the cluster names in
-`spark.checkpoint.dir`, which must be shared storage that every executor can reach. Only
-a local-mode session without that setting gets a temporary folder of its own.
+path. When none is given they use a fresh folder under the folder named in
+`spark.checkpoint.dir`, which must be storage that the driver and every executor reach. A
+session without that setting uses a folder in its SQL warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a temporary one only in local mode."""
+    """The session's checkpoint folder; set to one in the warehouse if it has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohort-rates-"))
+    if not sc.getCheckpointDir():
+        named = sc.getConf().get("spark.checkpoint.dir")
+        sc.setCheckpointDir(named or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
     return sc.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_rates.operators.estimates import bootstrap_rate_intervals, fit_beta_prior
+from cohort_rates.operators.estimates import bootstrap_rate_intervals, fit_beta_priors
 from cohort_rates.plans import jobs
 
 
@@ -56,7 +56,7 @@ def test_beta_prior_matches_moment_equations(spark, small_dir):
         .join(jobs.district_totals(spark, small_dir), "district_key")
         .where(F.col("district_key").isNotNull())
     )
-    a, b = fit_beta_prior(counts, "math_count")
+    [(a, b)] = fit_beta_priors(counts, ["math_count"])
     pdf = counts.toPandas()
     n, k = pdf.total.to_numpy(float), pdf.math_count.to_numpy(float)
     mu = k.sum() / n.sum()
