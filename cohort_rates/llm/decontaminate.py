@@ -124,7 +124,8 @@ def benchmark_passages(
 
     Words are runs of letters and digits, A-Z lower-cased, counted from 0. A passage has a
     window of 13 aligned words of which at most 2 differ; an item of 8 to 12 words must
-    occur whole, with one replacement less. Shorter items are too common to search for.
+    occur whole, with at most one word replaced and a mask intact. Shorter items are too
+    common to search for.
     Documents without a passage have no row; null texts have none; rows without an id and
     repeated rows are searched like others; repeated items are each reported.
     """

@@ -222,7 +222,7 @@ def similar_documents(
 def drop_similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of `docs` that carry their component's least id, with all their columns.
 
-    Rows without an id stay only where no row of their component has one.
+    Rows that share an id, or have none, cannot be told apart: they all stay if one does.
     """
     found = similar_documents(docs, id_column, text_column)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
