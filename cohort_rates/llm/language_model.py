@@ -24,7 +24,7 @@ from cohort_rates.llm.work import open_folder, text_blocks, text_of, unique_name
 from cohort_rates.sources.storage import new_work_dir
 
 START, END = np.uint64(1), np.uint64(2)  # stand for the border before and after a text
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 20
 _MANY = 255  # pair counts from here on are kept apart
 
 
@@ -269,7 +269,7 @@ def text_scores(docs: DataFrame, model: KneserNey, id_column: str = "doc_id", te
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, 8 << 20):
+        for batch in text_blocks(batches, 4 << 20):
             n, known, base, chance = sent.value.score(batch.column("text"))
             columns = [batch.column("doc_id"), *map(pa.array, (n, known, np.full(len(n), sent.value.tokens), base, chance))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
