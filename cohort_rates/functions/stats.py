@@ -87,8 +87,9 @@ def equal_bin_of_counts(k: str | Column, n: str | Column, bins: int) -> Column:
     """
     kk = _col(k).cast("long")
     nn = _col(n).cast("long")
-    b = (kk * F.lit(bins) + nn - F.lit(1)).cast("long")
-    return F.when(nn > 0, F.least(F.greatest(F.floor(b / nn), F.lit(1)), F.lit(bins)).cast("int"))
+    above = kk * F.lit(bins) + nn - F.lit(1)
+    whole = F.call_function("div", above, F.when(nn > 0, nn))
+    return F.when(nn > 0, F.least(F.greatest(whole, F.lit(1)), F.lit(bins)).cast("int"))
 
 
 def exact_sum(value: str | Column) -> Column:

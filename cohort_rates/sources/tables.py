@@ -62,18 +62,3 @@ def agency_scan(agencies: DataFrame) -> DataFrame:
     """Key and name of every agency row, repeated keys kept."""
     require_columns(agencies, AGENCY_COLUMNS, "agencies")
     return agencies.select(*AGENCY_COLUMNS)
-
-
-def read_category_spec(spark: SparkSession, tables_dir: str, base=None):
-    """A report specification whose categories come from the `category_codes` table.
-
-    The table is a short, fixed reference list (one row per code), so its rows are
-    read to the driver to build the specification.
-    """
-    from dataclasses import replace
-
-    from cohort_rates.spec import DISTRICT_SPEC, categories_from_codes
-
-    codes = require_columns(read_table(spark, tables_dir, "category_codes"), ("code", "category"), "category_codes")
-    pairs = [(r["code"], r["category"]) for r in codes.select("code", "category").collect()]
-    return replace(base or DISTRICT_SPEC, categories=categories_from_codes(pairs))

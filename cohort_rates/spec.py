@@ -94,19 +94,3 @@ class ReportSpec:
 
 DISTRICT_SPEC = ReportSpec()
 SCHOOL_SPEC = ReportSpec(group_col="school_key")
-
-
-def categories_from_codes(
-    pairs: list[tuple[str, str | None]], order: tuple[str, ...] = tuple(n for n, _ in REPORT_CATEGORIES)
-) -> tuple[tuple[str, tuple[str, ...]], ...]:
-    """Categories from (code, category) pairs of a code list; a null category drops the code.
-
-    Known category names keep the report's order; others follow alphabetically. Codes
-    within a category keep the order in which they are given.
-    """
-    grouped: dict[str, list[str]] = {}
-    for code, category in pairs:
-        if category is not None:
-            grouped.setdefault(category, []).append(code)
-    names = [n for n in order if n in grouped] + sorted(n for n in grouped if n not in order)
-    return tuple((n, tuple(grouped[n])) for n in names)

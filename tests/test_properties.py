@@ -83,12 +83,3 @@ def test_agency_register_merge_is_order_free_and_idempotent(spark):
     twice = upsert_agencies(upsert_agencies(None, v), v)
     assert sorted(map(tuple, newer_first.collect())) == once
     assert sorted(map(tuple, twice.collect())) == once
-
-
-def test_category_table_gives_the_report_categories(spark, small_dir):
-    from cohort_rates.sources.tables import read_category_spec
-    from cohort_rates.spec import REPORT_CATEGORIES
-
-    spec = read_category_spec(spark, small_dir)
-    assert {n: set(c) for n, c in spec.categories} == {n: set(c) for n, c in REPORT_CATEGORIES}
-    assert [n for n, _ in spec.categories] == [n for n, _ in REPORT_CATEGORIES]
