@@ -15,7 +15,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cohort_rates.plans import jobs
+from cohort_rates.plans import jobs, peers, studies
 
 
 def _value(text: str):
@@ -36,10 +36,14 @@ def _parameter(job, name: str, text: str):
 
 
 def available_jobs() -> dict:
+    """Functions of (spark, tables_dir, ...) in the job modules."""
     return {
         name: fn
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__
+        for module in (jobs, studies, peers)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and fn.__module__ == module.__name__
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
     }
 
 
