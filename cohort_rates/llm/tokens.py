@@ -23,7 +23,7 @@ SPACES = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )  # Unicode white space, as the tokenizer's pattern understands it
 PARTS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-MAX_CACHED = 800_000  # words a worker remembers, and as many older ones: up to 320 MB
+MAX_CACHED = 350_000  # words a worker remembers, and as many older ones: up to 140 MB
 MAX_WORD = 60  # characters; longer words are encoded each time
 
 
