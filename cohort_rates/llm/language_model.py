@@ -1,9 +1,11 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
-
-Spark counts the word pairs: each task sorts and counts its own, then every range of first
-words is merged by one task, which writes it to the shared folder as sorted hash arrays.
-What a word's predecessors add up to is merged in a second step by ranges of second words.
-Scoring tasks map the files into memory and look up the sorted pairs of a block of texts,
+"""A word n-gram model of any order with interpolated modified Kneser-Ney smoothing.
+
+Spark counts the grams, runs of `order` words: each task sorts and counts its own, then every
+range of gram hashes is merged by one task, which writes it to the shared folder as a hash
+array. A range holds grams of all words alike, so a frequent word or context is spread over
+all tasks. The distinct grams of one length then tell the next step how many different words
+stand before each shorter gram, and what follows each context; both add up by ranges too.
+Scoring tasks map the files into memory and look up the sorted grams of a block of texts,
 so they touch only the pages that hold them, and the model may exceed memory.
 """
 
@@ -24,33 +26,39 @@ from cohort_rates.llm.work import open_folder, text_blocks, text_of, unique_name
 from cohort_rates.sources.storage import new_work_dir
 
 START, END = np.uint64(1), np.uint64(2)  # stand for the border before and after a text
-PAIRS_AT_ONCE = 1 << 20
-_MANY = 255  # pair counts from here on are kept apart
+ORDER = 2  # words of a gram
+GRAMS_AT_ONCE = 1 << 20
+_LOW = np.uint64(0xFFFFFFFF)
+_FOLLOWERS = ["total", "once", "twice", "more"]  # of a context: their counts' sum, and how many have which count
+
 
+def text_grams(found: Words, order: int) -> list[np.ndarray]:
+    """First to last word of the gram that ends at each word and at each text's end."""
+    n, texts, before = len(found.hashes), len(found.offsets) - 1, order - 1
+    tokens = np.full(n + texts, END)
+    tokens[np.arange(n) + found.owners()] = found.hashes
+    last = np.arange(n + texts) + before * (1 + np.repeat(np.arange(texts), found.counts + 1))
+    padded = np.full(n + texts * order, START)
+    padded[last] = tokens
+    return [padded[last - before + k] for k in range(order)]
 
-def text_pairs(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First and second word of every pair, borders included: one more per text than it has words."""
-    n, texts = len(found.hashes), len(found.offsets) - 1
-    at = np.arange(n) + found.owners()
-    first, second = np.full(n + texts, START), np.full(n + texts, END)
-    second[at] = found.hashes
-    first[at + 1] = found.hashes
-    first[found.offsets[:-1] + np.arange(texts)] = START
-    return first, second
 
+def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
+    keys = np.zeros(len(grams[0]), np.uint64)
+    for word in grams:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + word)
+    return keys
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
+def summed(keys: np.ndarray, values: list[np.ndarray], near: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct keys, the place of one of each, and the sums of their values.
 
-def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the place of one of each, and their total counts."""
-    order = np.argsort(keys, kind="stable")
+    They are sorted by key, or by `near`, which has to be equal for equal keys.
+    """
+    order = np.argsort(keys if near is None else near)
     ordered = keys[order]
     new = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else order
-    if counts is None:
-        return ordered[new], order[new], np.diff(np.append(new, len(keys)))
-    return ordered[new], order[new], np.add.reduceat(counts[order], new) if len(keys) else counts
+    return ordered[new], order[new], *(np.add.reduceat(v[order], new) if len(keys) else v for v in values)
 
 
 def ranges(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -58,35 +66,48 @@ def ranges(hashes: np.ndarray, n: int) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
 
 
-def _split(part: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch | None:
-    """A row per range: its number, and each column's values there as bytes."""
+def _columns(length: int) -> list[str]:
+    return [*(f"word{k}" for k in range(length)), "n", "raw", "context", *_FOLLOWERS, "summary"]
+
+
+def _schema(length: int) -> str:
+    return ", ".join(["part long", *(f"{name} binary" for name in _columns(length))])
+
+
+def _split(keys: np.ndarray, parts: int, length: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row per range of `keys`: its number, and each column's values there as bytes."""
+    part = ranges(keys, parts)
     order = np.argsort(part, kind="stable")
     part = part[order]
     cuts = np.flatnonzero(np.diff(part)) + 1
-    pieces = [[x.tobytes() for x in np.split(column[order], cuts)] for column in columns]
-    parts = part[np.concatenate(([0], cuts))]
-    return pa.RecordBatch.from_arrays([pa.array(parts), *(pa.array(p, pa.binary()) for p in pieces)], ["part", *names])
+    numbers = part[np.concatenate(([0], cuts))]
+    pieces = {name: [x.tobytes() for x in np.split(column[order], cuts)] for name, column in columns.items()}
+    rows = [pa.array(pieces.get(name, [b""] * len(numbers)), pa.binary()) for name in _columns(length)]
+    return pa.RecordBatch.from_arrays([pa.array(numbers), *rows], ["part", *_columns(length)])
 
 
-def _count_pairs(parts: int):
+def _gram_rows(grams: list[np.ndarray], n: np.ndarray, raw: np.ndarray, parts: int) -> pa.RecordBatch:
+    keys = gram_keys(grams)
+    # By first word, then by gram: equal neighbours shrink well in the shuffle.
+    near = (grams[0] & ~_LOW) | (keys >> np.uint64(32))
+    keys, one, n, raw = summed(keys, [n, raw], near)
+    columns = {f"word{k}": word[one] for k, word in enumerate(grams)}
+    return _split(keys, parts, len(grams), columns | {"n": n.astype(np.uint32), "raw": raw.astype(np.uint32)})
+
+
+def _count_grams(parts: int, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            first, second = (np.concatenate(x) for x in zip(*held))
-            # By first word, then roughly by second: equal neighbours shrink well in the shuffle.
-            near = (first & ~np.uint64(0xFFFFFF)) | (second >> np.uint64(40))
-            order = np.argsort(near)
-            first, second = first[order], second[order]
-            new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
-            n = np.diff(np.append(new, len(first))).astype(np.uint32)
-            return _split(ranges(mix(first[new]), parts), [first[new], second[new], n], ["first", "second", "n"])
+            grams = [np.concatenate(x) for x in zip(*held)]
+            once = np.ones(len(grams[0]), np.int64)
+            return _gram_rows(grams, once, once, parts)
 
         for batch in text_blocks(batches):
-            pairs = text_pairs(words(batch.column("text"), lower=True))
-            held.append(pairs)
-            size += len(pairs[0])
-            if size >= PAIRS_AT_ONCE:
+            held.append(text_grams(words(batch.column("text"), lower=True), order))
+            size += len(held[-1][0])
+            if size >= GRAMS_AT_ONCE:
                 yield flush()
                 held, size = [], 0
         if size:
@@ -99,57 +120,63 @@ def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write under a name of its own first, so a retried task replaces a whole file by an equal one."""
-    system, path = open_folder(folder)
-    own = f"{path}/{unique_name(0, '.tmp')}"
-    with system.open_output_stream(own) as stream:
-        np.lib.format.write_array_header_1_0(stream, np.lib.format.header_data_from_array_1_0(array))
-        stream.write(array.tobytes())
-    system.move(own, f"{path}/{name}.npy")
-
+def _slots(keys: np.ndarray, parts: int, slots: int) -> np.ndarray:
+    """Which of the equal slots of its range each key lies in."""
+    inside = ((keys >> np.uint64(32)) * np.uint64(parts)) & _LOW
+    return ((inside * np.uint64(slots)) >> np.uint64(32)).astype(np.int64)
 
-def _of_each(counts: np.ndarray) -> bytes:
-    """How many entries have a count of 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64).tobytes()
 
+def _save(folder: str, name: str, parts: int, keys: np.ndarray, values: list[np.ndarray]) -> None:
+    """Write sorted keys of one range with their values.
 
-def _merge_pairs(folder: str, parts: int):
-    def run(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        first, second = _joined(table, "first", np.uint64), _joined(table, "second", np.uint64)
-        keys, one, n = counted(pair_keys(first, second), _joined(table, "n", np.uint32).astype(np.int64))
-        first, second = first[one], second[one]
-        _save(folder, f"pair-{part}", keys)
-        _save(folder, f"pair-n-{part}", np.minimum(n, _MANY).astype(np.uint8))
-        many = np.flatnonzero(n >= _MANY)
-        _save(folder, f"many-{part}", np.stack((many, n[many])))
-        firsts, _, total = counted(first, n)
-        kinds = [counted(first, of_kind.astype(np.int64))[2] for of_kind in (n == 1, n == 2, n >= 3)]
-        _save(folder, f"word-{part}", firsts)
-        _save(folder, f"word-n-{part}", np.stack((total, *kinds)).T.copy())
-        seconds, _, before = counted(second)
-        found = pa.Table.from_batches(
-            [_split(ranges(mix(seconds), parts), [seconds, before.astype(np.uint32)], ["word", "n"])]
-        )
-        texts = int(total[firsts == START].sum())
-        totals = [int(total.sum()), int((firsts != START).sum()), texts]  # a text has one end for its one start
-        summary = np.array(totals, np.int64).tobytes() + _of_each(n)
-        empty = [b""] * (found.num_rows - 1)
-        return found.append_column("summary", pa.array([summary, *empty], pa.binary()))
+    A key is kept as its slot, of about four keys, and its low 32 bits: an unknown key is
+    taken for a known one once in 10**9 times. Values are numbers in a list of the distinct ones.
+    The file has a name of its own first, so a retried task replaces a whole file by an equal one.
+    """
+    slots = max(1, len(keys) // 4)
+    starts = np.concatenate(([0], np.cumsum(np.bincount(_slots(keys, parts, slots), minlength=slots)))).astype(np.uint32)
+    _, one, kind = np.unique(gram_keys([v.astype(np.uint64) for v in values]), return_index=True, return_inverse=True)
+    kinds = np.stack([v[one] for v in values], 1).astype(np.int64)
+    kind = kind.astype(np.min_scalar_type(len(kinds)))
+    sizes = np.array([len(kinds), len(values), slots, len(keys), kind.itemsize], np.int64)
+    system, path = open_folder(folder)
+    own = f"{path}/{unique_name(0, '.tmp')}"
+    with system.open_output_stream(own) as stream:
+        for array in (sizes, kinds, starts, (keys & _LOW).astype(np.uint32), kind):
+            stream.write(array.tobytes())
+    system.move(own, f"{path}/{name}.grams")
 
-    return run
 
+def _merge(folder: str, parts: int, length: int, order: int):
+    """Save the grams of `length` words, and what follows them as contexts; pass on what they tell of shorter ones."""
 
-def _merge_predecessors(folder: str):
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        keys, _, n = counted(_joined(table, "word", np.uint64), _joined(table, "n", np.uint32).astype(np.int64))
-        _save(folder, f"after-{part}", keys)
-        _save(folder, f"after-n-{part}", n)
-        summary = _joined(table, "summary", np.int64).reshape(-1, 7).sum(0)
-        own = np.concatenate((summary, np.frombuffer(_of_each(n), np.int64), [n.sum(), len(n)]))
-        return pa.table({"summary": pa.array([own.tobytes()], pa.binary())})
+        grams = [_joined(table, f"word{k}", np.uint64) for k in range(length)]
+        counts = [_joined(table, name, np.uint32).astype(np.int64) for name in ("n", "raw")]
+        keys, one, n, raw = summed(gram_keys(grams), counts)
+        grams = [word[one] for word in grams]
+        if len(keys):
+            _save(folder, f"gram-{length}-{part}", parts, keys, [n, raw] if length == 1 else [n])
+        followers = [_joined(table, name, np.uint32).astype(np.int64) for name in _FOLLOWERS]
+        contexts, _, *followers = summed(_joined(table, "context", np.uint64), followers)
+        if len(contexts):
+            _save(folder, f"context-{length}-{part}", parts, contexts, followers)
+        summary = _joined(table, "summary", np.int64).reshape(-1, order + 1, 4).sum(0)
+        summary[length] += np.bincount(np.minimum(n, 5), minlength=6)[1:5]
+        if length == 1:
+            summary[0] += [raw.sum(), len(keys), n.sum(), 0]
+            return pa.table({"summary": pa.array([summary.tobytes()], pa.binary())})
+        rows = []
+        if len(keys):
+            rows.append(_gram_rows(grams[1:], np.ones(len(keys), np.int64), raw, parts))
+            followers = [n, *(x.astype(np.int64) for x in (n == 1, n == 2, n >= 3))]
+            contexts, _, *followers = summed(gram_keys(grams[:-1]), followers)
+            columns = {name: x.astype(np.uint32) for name, x in zip(_FOLLOWERS, followers)}
+            rows.append(_split(contexts, parts, length - 1, {"context": contexts} | columns))
+        own = [pa.array([x], pa.binary()) for x in [b""] * (len(_columns(length - 1)) - 1) + [summary.tobytes()]]
+        rows.append(pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *own], ["part", *_columns(length - 1)]))
+        return pa.Table.from_batches(rows)
 
     return run
 
@@ -167,96 +194,96 @@ def discounts(of_each: np.ndarray) -> np.ndarray:
 class KneserNey:
     """A trained model: the folder of its arrays and the totals over all of them."""
 
-    def __init__(self, folder: str, parts: int, totals: np.ndarray):
-        self.folder, self.parts = folder, parts
-        self.tokens, self.types, self.texts = (int(x) for x in totals[:3])
-        self.types += self.texts > 0  # the end of a text is a token too
-        self.cut, self.low_cut = discounts(totals[3:7]), discounts(totals[7:11])
-        self.low_of_each, self.low_total, self.low_types = totals[7:11], int(totals[11]), int(totals[12])
-
-    def _find(self, kind: str, keys: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(range, which keys are there, their place in the range's array) for each range."""
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
-        for p in np.flatnonzero(np.diff(cuts)):
-            known, here = mapped(self.folder, f"{kind}-{p}"), order[cuts[p] : cuts[p + 1]]
-            if len(known):
-                place = np.minimum(np.searchsorted(known, keys[here]), len(known) - 1)
-                hit = known[place] == keys[here]
-                yield p, here[hit], place[hit]
-
-    def look_up(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of `second` after `first`, and the raw count of `second`, for distinct pairs."""
-        word, which = np.unique(np.concatenate((first, second)), return_inverse=True)
-        first_at, second_at = which[: len(first)], which[len(first) :]
-        raw, before = np.zeros((len(word), 4), np.int64), np.zeros(len(word), np.int64)
-        part = ranges(mix(word), self.parts)
-        for p, here, place in self._find("word", word, part):
-            raw[here] = mapped(self.folder, f"word-n-{p}")[place]
-        for p, here, place in self._find("after", word, part):
-            before[here] = mapped(self.folder, f"after-n-{p}")[place]
-        keys, count = pair_keys(first, second), np.zeros(len(first), np.int64)
+    def __init__(self, folder: str, parts: int, order: int, totals: np.ndarray):
+        self.folder, self.parts, self.order = folder, parts, order
+        self.tokens, self.types, self.low_total = (int(x) for x in totals[0, :3])  # a text's end is a token too
+        self.low_of_each = totals[1]
+        self.cuts = [discounts(x) for x in totals[1:]]  # by the length of a gram, from 1 on
+
+    def _find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
+        """The `width` values of each key, one row for each value; 0 where the key is unknown."""
+        values = np.zeros((len(keys), width), np.int64)
         order = np.argsort(keys)  # neighbours in the arrays are looked up together
-        for p, here, place in self._find("pair", keys[order], part[first_at][order]):
-            n = mapped(self.folder, f"pair-n-{p}")[place].astype(np.int64)
-            if (n == _MANY).any():
-                at, full = mapped(self.folder, f"many-{p}")
-                n[n == _MANY] = full[np.searchsorted(at, place[n == _MANY])]
-            count[order[here]] = n
-        take = np.concatenate(([0.0], self.cut))
-        low_take = np.concatenate(([0.0], self.low_cut))
-        spread = (low_take[1:] * [*self.low_of_each[:2], self.low_types - self.low_of_each[:2].sum()]).sum()
-        total = max(1, self.low_total)
-        low = (np.maximum(before - low_take[np.minimum(before, 3)], 0) + (spread if self.low_total else 1) / (self.types + 1)) / total
-        context = raw[first_at]
-        seen = np.maximum(context[:, 0], 1)
-        left = np.where(context[:, 0] > 0, (context[:, 1:] * self.cut).sum(1) / seen, 1.0)
-        chance = np.maximum(count - take[np.minimum(count, 3)], 0) / seen + left * low[second_at]
-        known = raw[:, 0].copy()
-        known[word == END] = self.texts
-        return np.log10(chance), known[second_at]
+        cuts = np.searchsorted(ranges(keys[order], self.parts), np.arange(self.parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)):
+            if (known := mapped(self.folder, f"{kind}-{p}")) is None:
+                continue
+            kinds, starts, low, kind_of = known
+            here = order[cuts[p] : cuts[p + 1]]
+            slot = _slots(keys[here], self.parts, len(starts) - 1)
+            at, end = starts[slot].astype(np.int64), starts[slot + 1].astype(np.int64)
+            want = (keys[here] & _LOW).astype(np.uint32)
+            while len(here):
+                left = at < end
+                here, at, end, want = here[left], at[left], end[left], want[left]
+                hit = low[at] == want
+                values[here[hit]] = kinds[kind_of[at[hit]]]
+                here, at, end, want = here[~hit], at[~hit] + 1, end[~hit], want[~hit]
+        return values.T
+
+    def look_up(self, *grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of the last word of each gram after the others, and that word's raw count.
+
+        Grams may be shorter than the model's order; the last word is then judged by the shorter context.
+        """
+        before, known = self._find("gram-1", gram_keys(grams[-1:]), 2)
+        take = np.concatenate(([0.0], self.cuts[0]))
+        of_each = [*self.low_of_each[:2], self.types - self.low_of_each[:2].sum()]
+        spread = (self.cuts[0] * of_each).sum() if self.low_total else 1
+        chance = (np.maximum(before - take[np.minimum(before, 3)], 0) + spread / (self.types + 1)) / max(1, self.low_total)
+        for length in range(2, len(grams) + 1):
+            gram, cut = grams[-length:], self.cuts[length - 1]
+            (count,) = self._find(f"gram-{length}", gram_keys(gram), 1)
+            total, *followers = self._find(f"context-{length - 1}", gram_keys(gram[:-1]), 4)
+            seen, take = np.maximum(total, 1), np.concatenate(([0.0], cut))
+            left = np.where(total > 0, cut @ np.stack(followers) / seen, 1.0)
+            chance = np.maximum(count - take[np.minimum(count, 3)], 0) / seen + left * chance
+        return np.log10(chance), known
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 probability by add-one word counts and by the model."""
         found = words(texts, lower=True)
-        first, second = text_pairs(found)
-        _, one, times = counted(pair_keys(first, second))
-        order = np.argsort(pair_keys(first, second), kind="stable")
-        which = np.empty(len(order), np.int64)
-        which[order] = np.repeat(np.arange(len(one)), times)
-        chance, known = (x[which] for x in self.look_up(first[one], second[one]))
+        grams = text_grams(found, self.order)
+        _, one, which = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
+        chance, known = (x[which] for x in self.look_up(*(word[one] for word in grams)))
         base = np.log10((known + 1) / (self.tokens + self.types + 1))
         starts = found.offsets[:-1] + np.arange(len(texts))
         sums = [np.add.reduceat(x, starts) for x in ((known > 0).astype(np.int64), base, chance)]
         return found.counts + 1, *sums
 
 
-@lru_cache(maxsize=4096)
-def mapped(folder: str, name: str) -> np.ndarray:
-    """An array of the model, mapped into memory; empty if its range has no entries."""
+@lru_cache(maxsize=1 << 14)
+def mapped(folder: str, name: str) -> tuple[np.ndarray, ...] | None:
+    """The arrays of a file of the model, mapped into memory: distinct values, slots, keys and their values."""
     system, path = open_folder(folder)
     if not isinstance(system, fs.LocalFileSystem):
         raise ValueError(f"{folder}: the model's folder must be mounted on every machine to be mapped into memory")
-    path = f"{path}/{name}.npy"
+    path = f"{path}/{name}.grams"
     if not os.path.exists(path):
-        return np.zeros(0, np.uint64)
-    return np.load(path, mmap_mode="r" if os.path.getsize(path) > 4096 else None)
-
-
-def train(texts: DataFrame, folder: str | None = None, text_column: str = "text") -> KneserNey:
-    """Count the words and word pairs of all `texts`; the arrays go to `folder` in shared storage."""
+        return None
+    data = np.memmap(path, np.uint8, "r").view(np.ndarray)
+    kinds, width, slots, n, size = data[:40].view(np.int64).tolist()
+    a = 40 + 8 * kinds * width
+    b = a + 4 * (slots + 1)
+    c = b + 4 * n
+    values = data[40:a].view(np.int64).reshape(kinds, width)
+    return values, data[a:b].view(np.uint32), data[b:c].view(np.uint32), data[c:].view(f"u{size}")
+
+
+def train(texts: DataFrame, folder: str | None = None, text_column: str = "text", order: int = ORDER) -> KneserNey:
+    """Count the runs of up to `order` words of all `texts`; the arrays go to `folder` in shared storage."""
+    if order < 2:
+        raise ValueError(f"order is {order}; a gram needs a word and at least one before it")
     spark = texts.sparkSession
     folder = folder or new_work_dir(spark, "language-model")
     open_folder(folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = texts.select(text_of(texts, text_column).alias("text")).mapInArrow(
-        _count_pairs(parts), "part long, first binary, second binary, n binary"
-    )
-    second = pairs.groupBy("part").applyInArrow(
-        _merge_pairs(folder, parts), "part long, word binary, n binary, summary binary"
-    )
-    summaries = second.groupBy("part").applyInArrow(_merge_predecessors(folder), "summary binary").collect()
-    return KneserNey(folder, parts, sum((np.frombuffer(r[0], np.int64) for r in summaries), np.zeros(13, np.int64)))
+    rows = texts.select(text_of(texts, text_column).alias("text")).mapInArrow(_count_grams(parts, order), _schema(order))
+    for length in range(order, 0, -1):
+        schema = _schema(length - 1) if length > 1 else "summary binary"
+        rows = rows.groupBy("part").applyInArrow(_merge(folder, parts, length, order), schema)
+    totals = sum((np.frombuffer(r[0], np.int64) for r in rows.collect()), np.zeros(4 * (order + 1), np.int64))
+    return KneserNey(folder, parts, order, totals.reshape(order + 1, 4))
 
 
 def text_scores(docs: DataFrame, model: KneserNey, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

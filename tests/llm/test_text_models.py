@@ -57,6 +57,16 @@ def test_model_probabilities_sum_to_one(spark):
         assert (10 ** model.look_up(np.full(5, first), second)[0]).sum() == pytest.approx(1)
 
 
+def test_grams_of_a_frequent_word_are_spread_over_all_ranges(spark):
+    rows = [(" ".join(f"the w{i}x{j}" for j in range(100)),) for i in range(80)]
+    model = language_model.train(spark.createDataFrame(rows, "text string"), order=2)
+    sizes = [len(language_model.mapped(model.folder, f"gram-2-{p}")[2]) for p in range(model.parts)]
+    assert sum(sizes) == 2 * 8000 + 1 and max(sizes) < 1.2 * sum(sizes) / model.parts
+    the, new = words(pa.array(["the new"])).hashes
+    total, once, *_ = model._find("context-1", language_model.gram_keys([np.array([the])]), 4)
+    assert (total[0], once[0]) == (8000, 8000)
+
+
 def test_language_model_scores(spark):
     chance = random.Random(1)
     follow = {w: chance.sample("abcdefgh", 2) for w in "abcdefgh"}  # each word has two successors
