@@ -26,7 +26,7 @@ from cohort_rates.llm.work import open_folder, text_blocks, text_of, unique_name
 from cohort_rates.sources.storage import new_work_dir
 
 START, END = np.uint64(1), np.uint64(2)  # stand for the border before and after a text
-ORDER = 2  # words of a gram
+ORDER = 3  # words of a gram
 GRAMS_AT_ONCE = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 _FOLLOWERS = ["total", "once", "twice", "more"]  # of a context: their counts' sum, and how many have which count

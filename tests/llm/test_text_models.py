@@ -57,6 +57,19 @@ def test_model_probabilities_sum_to_one(spark):
         assert (10 ** model.look_up(np.full(5, first), second)[0]).sum() == pytest.approx(1)
 
 
+def test_model_heeds_more_than_one_word_before(spark):
+    rows = [("a b c",), ("x b d",)] * 20
+    model = language_model.train(spark.createDataFrame(rows, "text string"))
+    known = words(pa.array(["a b c d x unseen"])).hashes
+    chance, _ = model.look_up(known[[0, 4]], known[[1, 1]], known[[2, 2]])  # c after "a b" and after "x b"
+    assert 10 ** chance[0] > 0.9 and 10 ** chance[1] < 0.1
+    second = np.append(known, language_model.END)
+    for first in (*known, language_model.START):
+        for middle in known:
+            chance, _ = model.look_up(np.full(7, first), np.full(7, middle), second)
+            assert (10**chance).sum() == pytest.approx(1)
+
+
 def test_grams_of_a_frequent_word_are_spread_over_all_ranges(spark):
     rows = [(" ".join(f"the w{i}x{j}" for j in range(100)),) for i in range(80)]
     model = language_model.train(spark.createDataFrame(rows, "text string"), order=2)
