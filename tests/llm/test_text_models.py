@@ -70,6 +70,23 @@ def test_model_heeds_more_than_one_word_before(spark):
             assert (10**chance).sum() == pytest.approx(1)
 
 
+def test_whole_licence_texts_are_found_and_told_apart():
+    automaton = licences.LicenceAutomaton()
+    for label, text in licences.TEXTS:
+        listed = text.split()
+        body = " ".join("changed" if i % 40 == 7 else w for i, w in enumerate(listed[len(listed) // 4 :]))
+        for part in (text, body):  # the body lacks the opening and has words replaced
+            (found,) = licences.scan(pa.array([f"{sentence(70, 50)} {part} {sentence(71, 50)}"]), automaton)
+            assert {span[0] for span in found["spans"]} == {label}, (label, found["spans"])
+    notices = {
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "lgpl": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    }
+    for (label, _), found in zip(notices.items(), licences.scan(pa.array(notices.values()), automaton)):
+        assert {span[0] for span in found["spans"]} == {label}
+
+
 def test_grams_of_a_frequent_word_are_spread_over_all_ranges(spark):
     rows = [(" ".join(f"the w{i}x{j}" for j in range(100)),) for i in range(80)]
     model = language_model.train(spark.createDataFrame(rows, "text string"), order=2)
