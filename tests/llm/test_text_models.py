@@ -155,13 +155,26 @@ def test_any_two_replacements_in_a_window_are_found():
     assert not decontaminate.find_passages(pa.array([changed(item, 1, 6), sentence(51, 300), "", None]), bench)
 
 
+def test_short_items_are_found_whole_and_with_one_replacement():
+    for n in range(1, 13):
+        item = [f"w{n}x{i}" for i in range(n)]
+        bench = decontaminate.Benchmark.of([5], [" ".join(item)])
+        texts = [f"before {' '.join(item)} after", *(" ".join("other" if k == i else w for k, w in enumerate(item)) for i in range(n))]
+        found = {text for text, *_ in decontaminate.find_passages(pa.array(texts), bench)}
+        assert found == (set(range(n + 1)) if n >= 7 else {0})
+        assert not decontaminate.find_passages(pa.array([" ".join(item[1:]), " ".join(item[:-1]), "", None]), bench)
+
+
 def test_benchmark_passages_and_clean_documents(spark):
     items = [(1, sentence(60, 30)), (2, sentence(61, 9)), (3, None), (3, ""), (None, sentence(62, 20)), (4, "a b")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = odd_texts() + [(100, f"{sentence(63, 9)} {changed(items[0][1], 2, 3)}, x"), (101, re.sub("[a-g]", lambda m: m[0].upper(), items[1][1]))]
     rows += [(102, f"x {items[4][1]}"), (103, items[0][1][: len(items[0][1]) // 3])]
     found = decontaminate.benchmark_passages(frame(spark, rows), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 2), (102, None)}
+    listed = [(i, re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", f" {t or ''} ").lower()) for i, t in rows]
+    short = {(i, 4) for i, t in listed if " a b " in t}
+    assert {(82, 4), (83, 4)} <= short
+    assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 2), (102, None)} | short
     clean = decontaminate.drop_contaminated(frame(spark, rows), benchmark)
     assert Counter(r.doc_id for r in clean.collect()) == Counter(i for i, _ in rows if i not in (100, 101, 102))
     assert decontaminate.benchmark_passages(frame(spark, rows), benchmark.limit(0)).count() == 0
