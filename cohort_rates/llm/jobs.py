@@ -12,6 +12,7 @@ from cohort_rates.llm import (
     language_model,
     licences,
     packing,
+    page_wrappers,
     quality,
     repeated_passages,
     separator_scan,
@@ -75,3 +76,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_wrappers.main_texts(read_table(spark, tables_dir, "pages"))
