@@ -1,46 +1,58 @@
 """A word n-gram model of any order with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the grams, runs of `order` words: each task sorts and counts its own, then every
-range of gram hashes is merged by one task, which writes it to the shared folder as a hash
-array. A range holds grams of all words alike, so a frequent word or context is spread over
-all tasks. The distinct grams of one length then tell the next step how many different words
-stand before each shorter gram, and what follows each context; both add up by ranges too.
+Spark first counts the words and numbers them, frequent ones first. Texts then become small
+numbers, and each task sends its grams, runs of `order` words, sorted and as steps from one to
+the next: a few bytes each. Every range of grams is merged by one task, which writes it to the
+shared folder as a sorted hash array. The distinct grams of one length tell the next step how
+many different words stand before each shorter gram, and what follows each context.
+
+Grams lie in the range of their last word but one, where most of both sums are complete. For a
+word frequent enough to fill a range, they are spread by their last word, or one by one if
+that is frequent as well. The number of ranges grows with the texts, so none outgrows a task.
+
 Scoring tasks map the files into memory and look up the sorted grams of a block of texts,
 so they touch only the pages that hold them, and the model may exceed memory.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_rates.llm.text import Words, mix, words
+from cohort_rates.llm.number_files import (
+    key_arrays,
+    mapped,
+    packed,
+    places,
+    save_arrays,
+    unpacked,
+    value_arrays,
+    values_at,
+)
+from cohort_rates.llm.text import mix, words
 from cohort_rates.llm.work import open_folder, text_blocks, text_of, unique_name
 from cohort_rates.sources.storage import new_work_dir
 
-START, END = np.uint64(1), np.uint64(2)  # stand for the border before and after a text
+START, END = np.uint64(1), np.uint64(2)  # stand for the border before and after a text, as hashes
+BEFORE, UNKNOWN, FIRST = 0, 1, 2  # numbers of the border before a text, of unknown words, and of the first word
 ORDER = 3  # words of a gram
-GRAMS_AT_ONCE = 1 << 20
-_LOW = np.uint64(0xFFFFFFFF)
-_FOLLOWERS = ["total", "once", "twice", "more"]  # of a context: their counts' sum, and how many have which count
-
-
-def text_grams(found: Words, order: int) -> list[np.ndarray]:
-    """First to last word of the gram that ends at each word and at each text's end."""
-    n, texts, before = len(found.hashes), len(found.offsets) - 1, order - 1
-    tokens = np.full(n + texts, END)
-    tokens[np.arange(n) + found.owners()] = found.hashes
-    last = np.arange(n + texts) + before * (1 + np.repeat(np.arange(texts), found.counts + 1))
-    padded = np.full(n + texts * order, START)
+RANGE_BYTES = 16 << 20  # of text for each range of grams
+WORDS_AT_ONCE = 3 << 20
+SHARE = 8  # a word is frequent if it fills more than this part of a range
+_ROWS = "part long, grams binary, contexts binary, summary binary"
+
+
+def text_grams(tokens: np.ndarray, sizes: np.ndarray, order: int, before: int) -> list[np.ndarray]:
+    """First to last word of the gram that ends at each token; texts have `sizes` tokens each."""
+    texts, back = len(sizes), order - 1
+    last = np.arange(len(tokens)) + back * (1 + np.repeat(np.arange(texts), sizes))
+    padded = np.full(len(tokens) + texts * back, before, tokens.dtype)
     padded[last] = tokens
-    return [padded[last - before + k] for k in range(order)]
+    return [padded[last - back + k] for k in range(order)]
 
 
 def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
@@ -50,132 +62,219 @@ def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def summed(keys: np.ndarray, values: list[np.ndarray], near: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Distinct keys, the place of one of each, and the sums of their values.
-
-    They are sorted by key, or by `near`, which has to be equal for equal keys.
-    """
-    order = np.argsort(keys if near is None else near)
-    ordered = keys[order]
-    new = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(keys) else order
-    return ordered[new], order[new], *(np.add.reduceat(v[order], new) if len(keys) else v for v in values)
-
-
 def ranges(hashes: np.ndarray, n: int) -> np.ndarray:
     """The range, of `n` equal ones, that each hash lies in."""
-    return (((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
+    return (((mix(hashes) >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
+
+
+def gram_ranges(grams: list[np.ndarray], parts: int, frequent: int) -> np.ndarray:
+    """The range that each gram is counted in; numbers below `frequent` are those of frequent words."""
+    by = gram_keys(grams)
+    if len(grams) > 1:
+        by = np.where(grams[-1] >= frequent, gram_keys(grams[-2:]), by)
+        by = np.where(grams[-2] >= frequent, gram_keys(grams[-2:-1]), by)
+    return ranges(by, parts)
+
+
+def _by_size(grams: list[np.ndarray]) -> list[np.ndarray]:
+    """The columns in the order that rows are sorted by: last but one, last, then backwards."""
+    return [*grams[-2:], *grams[-3::-1]]
+
+
+def _by_place(columns: list[np.ndarray]) -> list[np.ndarray]:
+    return [*columns[:1:-1], *columns[:2]]
+
+
+def _ranked(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, sorted, and the place of each number among them."""
+    if (most := int(column.max(initial=0))) > 1 << 26:
+        return np.unique(column, return_inverse=True)
+    present = np.zeros(most + 1, bool)
+    present[column] = True
+    return np.flatnonzero(present).astype(np.uint64), (np.cumsum(present) - 1)[column].astype(np.uint64)
+
+
+def summed(grams: list[np.ndarray], values: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct grams, sorted, and the sums of their `values`, or how often each occurs."""
+    columns, known = _by_size(grams), None
+    widths = [int(c.max(initial=0)).bit_length() for c in columns]
+    if sum(widths) > 64:
+        known, columns = zip(*map(_ranked, columns))
+        widths = [len(k).bit_length() for k in known]
+    if sum(widths) <= 64:
+        key = np.zeros(len(columns[0]), np.uint64)
+        for column, width in zip(columns, widths):
+            key = (key << np.uint64(width)) | column
+        order = None if values is None else np.argsort(key, kind="stable")  # quick on runs that are sorted already
+        ordered = np.sort(key) if order is None else key[order]
+        new = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(key) else np.zeros(0, np.int64)
+        key, found = ordered[new], []
+        for width in reversed(widths):
+            found.append(key & np.uint64((1 << width) - 1))
+            key = key >> np.uint64(width)
+        columns = found[::-1]
+    else:  # long grams of many different words
+        order = np.lexsort(columns[::-1])
+        moved = [np.concatenate(([True], c[order][1:] != c[order][:-1])) for c in columns]
+        new = np.flatnonzero(np.logical_or.reduce(moved)) if len(order) else order
+        columns = [c[order[new]] for c in columns]
+    if known:
+        columns = [k[c.astype(np.int64)] for k, c in zip(known, columns)]
+    if values is None:
+        sums = [np.diff(new, append=len(grams[0]))]
+    else:
+        sums = [np.add.reduceat(v[order], new) if len(new) else v[:0] for v in values]
+    return _by_place(columns), sums
+
+
+def _by_part(part: np.ndarray) -> np.ndarray:
+    """The order that puts rows of one range together, otherwise as they were."""
+    return np.argsort(part.astype(np.min_scalar_type(int(part.max(initial=0)))), kind="stable")
+
+
+def _rows(part: np.ndarray, columns: list[np.ndarray], values: list[np.ndarray], name: str) -> pa.RecordBatch:
+    """A row for each range, with its sorted grams and their values packed in column `name`."""
+    order = _by_part(part)
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(part[order])) + 1, [len(part)]))
+    pieces = [
+        packed([c[order[a:b]] for c in columns], [v[order[a:b]] for v in values]) for a, b in zip(cuts[:-1], cuts[1:])
+    ]
+    numbers = pa.array(part[order[cuts[:-1]]], pa.int64())
+    other = pa.nulls(len(pieces), pa.binary())
+    found = {"part": numbers, "grams": other, "contexts": other, "summary": other, name: pa.array(pieces, pa.binary())}
+    return pa.RecordBatch.from_pydict(found)
+
+
+def _joined(table: pa.Table, name: str, columns: int) -> list[np.ndarray]:
+    pieces = [unpacked(x) for x in table.column(name).to_pylist() if x is not None]
+    return [np.concatenate(c) for c in zip(*pieces)] if pieces else [np.zeros(0, np.uint64)] * columns
+
+
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words, each text's followed by END, and how many tokens each text has."""
+    found = words(texts, lower=True)
+    return np.insert(found.hashes, found.offsets[1:], END), found.counts + 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of many texts at once."""
+    held, size = [], 0
+    for batch in text_blocks(batches):
+        held.append(text_tokens(batch.column("text")))
+        size += len(held[-1][0])
+        if size >= WORDS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _count_words(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _ in _blocks(batches):
+            found, counts = np.unique(tokens, return_counts=True)
+            yield _rows(ranges(found, parts), [found], [counts], "grams")
 
+    return run
 
-def _columns(length: int) -> list[str]:
-    return [*(f"word{k}" for k in range(length)), "n", "raw", "context", *_FOLLOWERS, "summary"]
 
+def _number_words(folder: str, parts: int):
+    """Save the words of a range with their numbers, most frequent first; return how many have which count."""
 
-def _schema(length: int) -> str:
-    return ", ".join(["part long", *(f"{name} binary" for name in _columns(length))])
+    def run(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        found, counts = _joined(table, "grams", 2)
+        (found,), (counts,) = summed([found], [counts.astype(np.int64)])
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), np.uint64)
+        rank[order] = np.arange(len(order))
+        different, first = np.unique(-counts[order], return_index=True)
+        rank = rank.astype(np.min_scalar_type(len(rank)))
+        own = {"rank": rank, "counts": -different, "first": first}
+        save_arrays(folder, f"words-{part}", key_arrays(found, exact=True) | own)
+        sizes = np.bincount(np.frexp(counts.astype(float))[1], minlength=65)  # by the bits of the count
+        return pa.table({"summary": pa.array([np.append(sizes, counts.sum()).astype(np.int64).tobytes()], pa.binary())})
 
+    return run
 
-def _split(keys: np.ndarray, parts: int, length: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """A row per range of `keys`: its number, and each column's values there as bytes."""
-    part = ranges(keys, parts)
-    order = np.argsort(part, kind="stable")
-    part = part[order]
-    cuts = np.flatnonzero(np.diff(part)) + 1
-    numbers = part[np.concatenate(([0], cuts))]
-    pieces = {name: [x.tobytes() for x in np.split(column[order], cuts)] for name, column in columns.items()}
-    rows = [pa.array(pieces.get(name, [b""] * len(numbers)), pa.binary()) for name in _columns(length)]
-    return pa.RecordBatch.from_arrays([pa.array(numbers), *rows], ["part", *_columns(length)])
 
+def _rows_by_part(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    order = _by_part(part)
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(cuts)):
+        yield int(p), order[cuts[p] : cuts[p + 1]]
 
-def _gram_rows(grams: list[np.ndarray], n: np.ndarray, raw: np.ndarray, parts: int) -> pa.RecordBatch:
-    keys = gram_keys(grams)
-    # By first word, then by gram: equal neighbours shrink well in the shuffle.
-    near = (grams[0] & ~_LOW) | (keys >> np.uint64(32))
-    keys, one, n, raw = summed(keys, [n, raw], near)
-    columns = {f"word{k}": word[one] for k, word in enumerate(grams)}
-    return _split(keys, parts, len(grams), columns | {"n": n.astype(np.uint32), "raw": raw.astype(np.uint32)})
 
+def word_numbers(folder: str, parts: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and count of each word; unknown ones have the number UNKNOWN and the count 0."""
+    numbers, counts = np.full(len(hashes), UNKNOWN, np.uint64), np.zeros(len(hashes), np.int64)
+    numbers[hashes == START] = BEFORE
+    for p, here in _rows_by_part(ranges(hashes, parts), parts):
+        if (known := mapped(folder, f"words-{p}")) is None:
+            continue
+        place = places(known, hashes[here])
+        here, place = here[place >= 0], place[place >= 0]
+        rank = known["rank"][place].astype(np.int64)
+        numbers[here] = FIRST + rank * parts + p
+        counts[here] = known["counts"][np.searchsorted(known["first"], rank, side="right") - 1]
+    return numbers, counts
 
-def _count_grams(parts: int, order: int):
+
+def _count_grams(folder: str, parts: int, order: int, frequent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            grams = [np.concatenate(x) for x in zip(*held)]
-            once = np.ones(len(grams[0]), np.int64)
-            return _gram_rows(grams, once, once, parts)
-
-        for batch in text_blocks(batches):
-            held.append(text_grams(words(batch.column("text"), lower=True), order))
-            size += len(held[-1][0])
-            if size >= GRAMS_AT_ONCE:
-                yield flush()
-                held, size = [], 0
-        if size:
-            yield flush()
+        for tokens, sizes in _blocks(batches):
+            found, which = np.unique(tokens, return_inverse=True)
+            tokens = word_numbers(folder, parts, found)[0][which]
+            grams, counts = summed(text_grams(tokens, sizes, order, BEFORE))
+            yield _rows(gram_ranges(grams, parts, frequent), _by_size(grams), counts, "grams")
 
     return run
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
+def _save(folder: str, name: str, grams: list[np.ndarray], values: list[np.ndarray]) -> None:
+    keys = gram_keys(grams)
+    order = np.argsort(keys)
+    rows = np.stack([v[order] for v in values], 1)
+    save_arrays(folder, name, key_arrays(keys[order]) | value_arrays(rows))
 
-def _slots(keys: np.ndarray, parts: int, slots: int) -> np.ndarray:
-    """Which of the equal slots of its range each key lies in."""
-    inside = ((keys >> np.uint64(32)) * np.uint64(parts)) & _LOW
-    return ((inside * np.uint64(slots)) >> np.uint64(32)).astype(np.int64)
 
+def _worth_saving(context: list[np.ndarray], total: np.ndarray) -> np.ndarray:
+    """All but contexts of several words that occur once: they are known from the grams of their length."""
+    return (total > 1) | (context[-1] == BEFORE) | (len(context) < 2)
 
-def _save(folder: str, name: str, parts: int, keys: np.ndarray, values: list[np.ndarray]) -> None:
-    """Write sorted keys of one range with their values.
 
-    A key is kept as its slot, of about four keys, and its low 32 bits: an unknown key is
-    taken for a known one once in 10**9 times. Values are numbers in a list of the distinct ones.
-    The file has a name of its own first, so a retried task replaces a whole file by an equal one.
-    """
-    slots = max(1, len(keys) // 4)
-    starts = np.concatenate(([0], np.cumsum(np.bincount(_slots(keys, parts, slots), minlength=slots)))).astype(np.uint32)
-    _, one, kind = np.unique(gram_keys([v.astype(np.uint64) for v in values]), return_index=True, return_inverse=True)
-    kinds = np.stack([v[one] for v in values], 1).astype(np.int64)
-    kind = kind.astype(np.min_scalar_type(len(kinds)))
-    sizes = np.array([len(kinds), len(values), slots, len(keys), kind.itemsize], np.int64)
-    system, path = open_folder(folder)
-    own = f"{path}/{unique_name(0, '.tmp')}"
-    with system.open_output_stream(own) as stream:
-        for array in (sizes, kinds, starts, (keys & _LOW).astype(np.uint32), kind):
-            stream.write(array.tobytes())
-    system.move(own, f"{path}/{name}.grams")
-
-
-def _merge(folder: str, parts: int, length: int, order: int):
+def _merge(folder: str, parts: int, length: int, order: int, frequent: int):
     """Save the grams of `length` words, and what follows them as contexts; pass on what they tell of shorter ones."""
 
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        grams = [_joined(table, f"word{k}", np.uint64) for k in range(length)]
-        counts = [_joined(table, name, np.uint32).astype(np.int64) for name in ("n", "raw")]
-        keys, one, n, raw = summed(gram_keys(grams), counts)
-        grams = [word[one] for word in grams]
-        if len(keys):
-            _save(folder, f"gram-{length}-{part}", parts, keys, [n, raw] if length == 1 else [n])
-        followers = [_joined(table, name, np.uint32).astype(np.int64) for name in _FOLLOWERS]
-        contexts, _, *followers = summed(_joined(table, "context", np.uint64), followers)
-        if len(contexts):
-            _save(folder, f"context-{length}-{part}", parts, contexts, followers)
-        summary = _joined(table, "summary", np.int64).reshape(-1, order + 1, 4).sum(0)
+        *columns, n = _joined(table, "grams", length + 1)
+        grams, (n,) = summed(_by_place(columns), [n.astype(np.int64)])
+        if len(n):
+            _save(folder, f"gram-{length}-{part}", grams, [n])
+        columns = _joined(table, "contexts", length + 4)
+        contexts, followers = summed(_by_place(columns[:length]), [c.astype(np.int64) for c in columns[length:]])
+        keep = _worth_saving(contexts, followers[0])
+        if keep.any():
+            _save(folder, f"context-{length}-{part}", [c[keep] for c in contexts], [f[keep] for f in followers])
+        summaries = [np.frombuffer(x, np.int64) for x in table.column("summary").to_pylist() if x is not None]
+        summary = sum(summaries, np.zeros(4 * (order + 1), np.int64)).reshape(order + 1, 4)
         summary[length] += np.bincount(np.minimum(n, 5), minlength=6)[1:5]
         if length == 1:
-            summary[0] += [raw.sum(), len(keys), n.sum(), 0]
-            return pa.table({"summary": pa.array([summary.tobytes()], pa.binary())})
-        rows = []
-        if len(keys):
-            rows.append(_gram_rows(grams[1:], np.ones(len(keys), np.int64), raw, parts))
+            summary[0, 0] += n.sum()
+        none = pa.nulls(1, pa.binary())
+        own = [pa.array([part], pa.int64()), none, none, pa.array([summary.tobytes()], pa.binary())]
+        rows = [pa.RecordBatch.from_arrays(own, ["part", "grams", "contexts", "summary"])]
+        if len(n) and length > 1:
+            shorter, counts = summed(grams[1:])
+            rows.append(_rows(gram_ranges(shorter, parts, frequent), _by_size(shorter), counts, "grams"))
             followers = [n, *(x.astype(np.int64) for x in (n == 1, n == 2, n >= 3))]
-            contexts, _, *followers = summed(gram_keys(grams[:-1]), followers)
-            columns = {name: x.astype(np.uint32) for name, x in zip(_FOLLOWERS, followers)}
-            rows.append(_split(contexts, parts, length - 1, {"context": contexts} | columns))
-        own = [pa.array([x], pa.binary()) for x in [b""] * (len(_columns(length - 1)) - 1) + [summary.tobytes()]]
-        rows.append(pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *own], ["part", *_columns(length - 1)]))
+            contexts, followers = summed(grams[:-1], followers)
+            # What follows a frequent word is spread over ranges, so its sums are not complete yet.
+            keep = _worth_saving(contexts, followers[0]) | (contexts[-1] < frequent)
+            if keep.any():
+                contexts, followers = ([c[keep] for c in x] for x in (contexts, followers))
+                rows.append(_rows(ranges(gram_keys(contexts), parts), _by_size(contexts), followers, "contexts"))
         return pa.Table.from_batches(rows)
 
     return run
@@ -194,96 +293,102 @@ def discounts(of_each: np.ndarray) -> np.ndarray:
 class KneserNey:
     """A trained model: the folder of its arrays and the totals over all of them."""
 
-    def __init__(self, folder: str, parts: int, order: int, totals: np.ndarray):
-        self.folder, self.parts, self.order = folder, parts, order
-        self.tokens, self.types, self.low_total = (int(x) for x in totals[0, :3])  # a text's end is a token too
+    def __init__(self, folder: str, parts: int, order: int, frequent: int, words: tuple[int, int], totals: np.ndarray):
+        self.folder, self.parts, self.order, self.frequent = folder, parts, order, frequent
+        self.tokens, self.types = words  # a text's end is a token too
+        self.low_total = int(totals[0, 0])
         self.low_of_each = totals[1]
         self.cuts = [discounts(x) for x in totals[1:]]  # by the length of a gram, from 1 on
 
-    def _find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """The `width` values of each key, one row for each value; 0 where the key is unknown."""
-        values = np.zeros((len(keys), width), np.int64)
-        order = np.argsort(keys)  # neighbours in the arrays are looked up together
-        cuts = np.searchsorted(ranges(keys[order], self.parts), np.arange(self.parts + 1))
-        for p in np.flatnonzero(np.diff(cuts)):
-            if (known := mapped(self.folder, f"{kind}-{p}")) is None:
-                continue
-            kinds, starts, low, kind_of = known
-            here = order[cuts[p] : cuts[p + 1]]
-            slot = _slots(keys[here], self.parts, len(starts) - 1)
-            at, end = starts[slot].astype(np.int64), starts[slot + 1].astype(np.int64)
-            want = (keys[here] & _LOW).astype(np.uint32)
-            while len(here):
-                left = at < end
-                here, at, end, want = here[left], at[left], end[left], want[left]
-                hit = low[at] == want
-                values[here[hit]] = kinds[kind_of[at[hit]]]
-                here, at, end, want = here[~hit], at[~hit] + 1, end[~hit], want[~hit]
+    def find(self, kind: str, grams: list[np.ndarray], width: int) -> np.ndarray:
+        """The `width` values of each gram or context, one row for each value; 0 where it is unknown."""
+        values, keys = np.zeros((len(grams[0]), width), np.int64), gram_keys(grams)
+        part = gram_ranges(grams, self.parts, self.frequent) if kind == "gram" else ranges(keys, self.parts)
+        for p, here in _rows_by_part(part, self.parts):
+            if known := mapped(self.folder, f"{kind}-{len(grams)}-{p}"):
+                here = here[np.argsort(keys[here])]  # neighbours in the arrays are looked up together
+                place = places(known, keys[here])
+                values[here[place >= 0]] = values_at(known, place[place >= 0])
         return values.T
 
-    def look_up(self, *grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of the last word of each gram after the others, and that word's raw count.
-
-        Grams may be shorter than the model's order; the last word is then judged by the shorter context.
-        """
-        before, known = self._find("gram-1", gram_keys(grams[-1:]), 2)
+    def followers(self, context: list[np.ndarray]) -> np.ndarray:
+        """What follows each context: the sum of the counts, and how many are 1, 2 and more."""
+        found = self.find("context", context, 4)
+        if len(context) > 1:
+            once = np.flatnonzero(found[0] == 0)
+            once = once[self.find("gram", [c[once] for c in context], 1)[0] > 0]
+            found[:2, once] = 1
+        return found
+
+    def chances(self, grams: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of the last word of each gram of numbers after the others."""
+        (before,) = self.find("gram", grams[-1:], 1)
         take = np.concatenate(([0.0], self.cuts[0]))
         of_each = [*self.low_of_each[:2], self.types - self.low_of_each[:2].sum()]
         spread = (self.cuts[0] * of_each).sum() if self.low_total else 1
         chance = (np.maximum(before - take[np.minimum(before, 3)], 0) + spread / (self.types + 1)) / max(1, self.low_total)
         for length in range(2, len(grams) + 1):
             gram, cut = grams[-length:], self.cuts[length - 1]
-            (count,) = self._find(f"gram-{length}", gram_keys(gram), 1)
-            total, *followers = self._find(f"context-{length - 1}", gram_keys(gram[:-1]), 4)
+            (count,) = self.find("gram", gram, 1)
+            total, *followers = self.followers(gram[:-1])
             seen, take = np.maximum(total, 1), np.concatenate(([0.0], cut))
             left = np.where(total > 0, cut @ np.stack(followers) / seen, 1.0)
             chance = np.maximum(count - take[np.minimum(count, 3)], 0) / seen + left * chance
-        return np.log10(chance), known
+        return np.log10(chance)
+
+    def look_up(self, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of the last word of each gram of word hashes, and that word's count.
+
+        Grams may be shorter than the model's order; the last word is then judged by the shorter context.
+        """
+        found = [word_numbers(self.folder, self.parts, x) for x in hashes]
+        return self.chances([numbers for numbers, _ in found]), found[-1][1]
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 probability by add-one word counts and by the model."""
-        found = words(texts, lower=True)
-        grams = text_grams(found, self.order)
-        _, one, which = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
-        chance, known = (x[which] for x in self.look_up(*(word[one] for word in grams)))
-        base = np.log10((known + 1) / (self.tokens + self.types + 1))
-        starts = found.offsets[:-1] + np.arange(len(texts))
-        sums = [np.add.reduceat(x, starts) for x in ((known > 0).astype(np.int64), base, chance)]
-        return found.counts + 1, *sums
-
-
-@lru_cache(maxsize=1 << 14)
-def mapped(folder: str, name: str) -> tuple[np.ndarray, ...] | None:
-    """The arrays of a file of the model, mapped into memory: distinct values, slots, keys and their values."""
-    system, path = open_folder(folder)
-    if not isinstance(system, fs.LocalFileSystem):
-        raise ValueError(f"{folder}: the model's folder must be mounted on every machine to be mapped into memory")
-    path = f"{path}/{name}.grams"
-    if not os.path.exists(path):
-        return None
-    data = np.memmap(path, np.uint8, "r").view(np.ndarray)
-    kinds, width, slots, n, size = data[:40].view(np.int64).tolist()
-    a = 40 + 8 * kinds * width
-    b = a + 4 * (slots + 1)
-    c = b + 4 * n
-    values = data[40:a].view(np.int64).reshape(kinds, width)
-    return values, data[a:b].view(np.uint32), data[b:c].view(np.uint32), data[c:].view(f"u{size}")
-
-
-def train(texts: DataFrame, folder: str | None = None, text_column: str = "text", order: int = ORDER) -> KneserNey:
-    """Count the runs of up to `order` words of all `texts`; the arrays go to `folder` in shared storage."""
+        tokens, sizes = text_tokens(texts)
+        found, which = np.unique(tokens, return_inverse=True)
+        numbers, counts = word_numbers(self.folder, self.parts, found)
+        grams = text_grams(numbers[which], sizes, self.order, BEFORE)
+        _, one, gram = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
+        chance = self.chances([word[one] for word in grams])[gram]
+        base = np.log10((counts + 1) / (self.tokens + self.types + 1))[which]
+        starts = np.cumsum(sizes) - sizes
+        return sizes, *(np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64)[which], base, chance))
+
+
+def train(
+    texts: DataFrame,
+    folder: str | None = None,
+    text_column: str = "text",
+    order: int = ORDER,
+    range_bytes: int = RANGE_BYTES,
+) -> KneserNey:
+    """Count the runs of up to `order` words of all `texts`; the arrays go to `folder` in shared storage.
+
+    A null text is an end alone. Repeated rows count each time. A model of no texts gives every
+    word the same small chance.
+    """
     if order < 2:
         raise ValueError(f"order is {order}; a gram needs a word and at least one before it")
-    spark = texts.sparkSession
-    folder = folder or new_work_dir(spark, "language-model")
+    folder = folder or new_work_dir(texts.sparkSession, "language-model")
     open_folder(folder)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = texts.select(text_of(texts, text_column).alias("text")).mapInArrow(_count_grams(parts, order), _schema(order))
+    rows = texts.select(text_of(texts, text_column).alias("text"))
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
+
+    counted = rows.mapInArrow(_count_words(parts), _ROWS)
+    counted = counted.groupBy("part").applyInArrow(_number_words(folder, parts), "summary binary")
+    sizes = np.array([np.frombuffer(r[0], np.int64) for r in counted.collect()] or [np.zeros(66, np.int64)])
+    tokens, types = int(sizes[:, -1].sum()), int(sizes[:, :-1].sum())
+    least = (tokens // (SHARE * parts)).bit_length()  # bits of a frequent word's count
+    frequent = FIRST + parts * int(sizes[:, least:-1].sum(1).max())
+
+    rows = rows.mapInArrow(_count_grams(folder, parts, order, frequent), _ROWS)
     for length in range(order, 0, -1):
-        schema = _schema(length - 1) if length > 1 else "summary binary"
-        rows = rows.groupBy("part").applyInArrow(_merge(folder, parts, length, order), schema)
-    totals = sum((np.frombuffer(r[0], np.int64) for r in rows.collect()), np.zeros(4 * (order + 1), np.int64))
-    return KneserNey(folder, parts, order, totals.reshape(order + 1, 4))
+        rows = rows.groupBy("part").applyInArrow(_merge(folder, parts, length, order, frequent), _ROWS)
+    summaries = rows.where("summary is not null").select("summary").collect()  # one a range
+    totals = sum((np.frombuffer(r[0], np.int64) for r in summaries), np.zeros(4 * (order + 1), np.int64))
+    return KneserNey(folder, parts, order, frequent, (tokens, types), totals.reshape(order + 1, 4))
 
 
 def text_scores(docs: DataFrame, model: KneserNey, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

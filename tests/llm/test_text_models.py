@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohort_rates.llm import decontaminate, language_model, licences, quality
+from cohort_rates.llm import decontaminate, language_model, licences, number_files, quality
 from cohort_rates.llm.text import words
 from tests.llm.texts import changed, frame, odd_texts, sentence
 
@@ -89,12 +89,85 @@ def test_whole_licence_texts_are_found_and_told_apart():
 
 def test_grams_of_a_frequent_word_are_spread_over_all_ranges(spark):
     rows = [(" ".join(f"the w{i}x{j}" for j in range(100)),) for i in range(80)]
-    model = language_model.train(spark.createDataFrame(rows, "text string"), order=2)
-    sizes = [len(language_model.mapped(model.folder, f"gram-2-{p}")[2]) for p in range(model.parts)]
-    assert sum(sizes) == 2 * 8000 + 1 and max(sizes) < 1.2 * sum(sizes) / model.parts
-    the, new = words(pa.array(["the new"])).hashes
-    total, once, *_ = model._find("context-1", language_model.gram_keys([np.array([the])]), 4)
-    assert (total[0], once[0]) == (8000, 8000)
+    model = language_model.train(spark.createDataFrame(rows, "text string"), order=2, range_bytes=10_000)
+    files = [number_files.mapped(model.folder, f"gram-2-{p}") for p in range(model.parts)]
+    sizes = [len(f["code"]) for f in files if f]
+    assert model.parts > 7 and sum(sizes) == 2 * 8000 + 1 and max(sizes) < 1.2 * sum(sizes) / model.parts
+    the, _ = language_model.word_numbers(model.folder, model.parts, words(pa.array(["the"])).hashes)
+    assert model.followers([the]).ravel().tolist() == [8000, 8000, 0, 0]
+
+
+def _kneser_ney(texts: list[str], order: int):
+    """Chance of a word after others by the definition of the model, with every gram in a dictionary."""
+    lists = [[None] * (order - 1) + t.split() + ["</s>"] for t in texts]
+    grams = {order: Counter(tuple(t[i : i + order]) for t in lists for i in range(len(t) - order + 1))}
+    for n in range(order, 1, -1):
+        grams[n - 1] = Counter(gram[1:] for gram in grams[n])
+    cuts = {}
+    for n, counts in grams.items():
+        of_each = Counter(counts.values())
+        cuts[n] = [0, *language_model.discounts(np.array([of_each[k] for k in (1, 2, 3, 4)]))]
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 1 / (len(grams[1]) + 1)
+        n = len(gram)
+        after = [c for g, c in grams[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        count = grams[n][gram]
+        left = sum(cuts[n][min(c, 3)] for c in after)
+        return (max(count - cuts[n][min(count, 3)], 0) + left * chance(gram[1:])) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("order, range_bytes", [(2, 200), (3, 150), (3, 1 << 20), (4, 150)])
+def test_model_equals_its_definition(spark, order, range_bytes):
+    chance = random.Random(order)
+    texts = [" ".join(chance.choices("abcdefghij", range(10, 0, -1), k=chance.randrange(12))) for _ in range(90)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), None, "text", order, range_bytes)
+    assert (model.parts > 3) == (range_bytes < 1000)
+    expected, tests = _kneser_ney(texts, order), [*texts[:20], "a b x a b a", "", "j j j j j"]
+    *_, scores = model.score(pa.array(tests))
+    for text, score in zip(tests, scores):
+        tokens = [None] * (order - 1) + text.split() + ["</s>"]
+        want = sum(math.log10(expected(tuple(tokens[i : i + order]))) for i in range(len(tokens) - order + 1))
+        assert score == pytest.approx(want)
+
+
+def test_counts_beyond_32_bits_stay_whole(tmp_path):
+    folder, many = str(tmp_path), 6_000_000_000
+    word = words(pa.array(["a"])).hashes
+    counted = pa.Table.from_batches([language_model._rows(np.array([0]), [word], [np.array([many])], "grams")] * 2)
+    language_model._number_words(folder, 1)(counted)
+    assert language_model.word_numbers(folder, 1, word)[1].tolist() == [2 * many]
+    gram = [np.array([n], np.uint64) for n in (2, 3, 4)]
+    rows = [language_model._rows(np.array([0]), language_model._by_size(gram), [np.array([many])], "grams")] * 2
+    table = pa.Table.from_batches(rows)
+    for length in (3, 2, 1):
+        table = language_model._merge(folder, 1, length, 3, 0)(table)
+    model = language_model.KneserNey(folder, 1, 3, 0, (2 * many, 1), np.ones((4, 4)))
+    assert model.find("gram", gram, 1).tolist() == [[2 * many]]
+    assert model.followers(gram[:2]).ravel().tolist() == [2 * many, 0, 0, 1]
+    followers = [np.array([many])] * 4
+    rows = [language_model._rows(np.array([0]), language_model._by_size(gram[:2]), followers, "contexts")] * 2
+    other = str(tmp_path / "other")
+    language_model._merge(other, 1, 2, 3, 0)(pa.Table.from_batches(rows))
+    assert number_files.values_at(number_files.mapped(other, "context-2-0"), np.array([0])).tolist() == [[2 * many] * 4]
+
+
+def test_numbers_survive_packing():
+    chance = np.random.default_rng(8)
+    for n in (0, 1, 5000):
+        rows = np.sort(chance.integers(0, [[9], [70], [1 << 40]], (3, n)).T.copy().view("i8,i8,i8").ravel())
+        columns = [rows[f].astype(np.uint64) for f in rows.dtype.names]
+        other = chance.integers(0, 1 << 63, n, np.uint64)
+        again = number_files.unpacked(number_files.packed(columns, [other]))
+        assert all(np.array_equal(a, b) for a, b in zip([*columns, other], again, strict=True))
+    values = np.minimum(chance.zipf(1.2, (20_000, 2)), 1 << 40)
+    arrays = number_files.value_arrays(values)
+    assert len(arrays["rare"]) and np.array_equal(number_files.values_at(arrays, np.arange(20_000)), values)
 
 
 def test_language_model_scores(spark):
