@@ -302,6 +302,10 @@ class KneserNey:
 
     def find(self, kind: str, grams: list[np.ndarray], width: int) -> np.ndarray:
         """The `width` values of each gram or context, one row for each value; 0 where it is unknown."""
+        if len(grams) == 1 and len(grams[0]) > 1:  # few different words
+            known, which = _ranked(grams[0])
+            if len(known) < len(which):
+                return self.find(kind, [known], width)[:, which.astype(np.int64)]
         values, keys = np.zeros((len(grams[0]), width), np.int64), gram_keys(grams)
         part = gram_ranges(grams, self.parts, self.frequent) if kind == "gram" else ranges(keys, self.parts)
         for p, here in _rows_by_part(part, self.parts):
