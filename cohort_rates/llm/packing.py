@@ -2,12 +2,15 @@
 
 Only lengths matter for packing, and a piece is at most one sequence long, so the whole
 problem fits in a histogram with one bin per length however many documents there are.
-The fractional cutting-stock program over that histogram (how often to use each way of
-filling a sequence) is solved with multiplicative weights: a length's price rises with
-the share of its pieces still waiting, and a knapsack dynamic program finds the filling
-worth most at those prices. Whole uses of each filling are kept; the few pieces left over
-are placed best fit, longest first. Pieces then find their places by joining the plan on
-their length and their number among the pieces of that length.
+The linear program over that histogram asks how often to use each way of filling a sequence,
+in fractions, so that every length is placed. It is solved with multiplicative weights. A
+knapsack dynamic program finds the fillings worth most at the present price of each length,
+among them the best one with a piece of each length. Fillings are then used more often where
+their lengths are still short of places and less where they have too many, and the prices
+follow. Whole uses are kept, and the pieces left over are placed best fit, longest first. As
+rounding may cost more than the program saves, the plan of best fit alone is kept where it
+needs fewer sequences. Pieces then find their places by joining the plan on their length and
+their number among the pieces of that length.
 """
 
 from __future__ import annotations
@@ -27,22 +30,22 @@ from cohort_rates.llm.work import text_of, written
 
 SEQUENCE_LENGTH = 2048
 END = 0  # the id after each document
-ROUNDS = 120  # fillings tried; what they leave is packed best fit
-URGENCY = 1.0  # how strongly a length that lags behind raises its price
+ROUNDS = 12  # times that prices are set and new fillings sought
+STEPS = 300  # changes of weights in a round
+GOOD = 0.97  # what a filling has to be worth, as a share of the best one
 
 Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
 
-def dearest_filling(prices: np.ndarray) -> Filling:
-    """The pieces of highest total price that fit one sequence; prices[length], 0: none.
+def dearest_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each space, the highest total price of pieces that fit, and the last of them (0: none).
 
-    The last entry of `prices` is for the length of a whole sequence.
+    prices[length] is 0 for lengths that do not occur; the last entry is for a whole sequence.
     """
-    room = len(prices) - 1
     lengths = np.flatnonzero(prices)
-    worth, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
-    usable = np.searchsorted(lengths, np.arange(room + 1), side="right")
-    for space in range(1, room + 1):
+    worth, last = np.zeros(len(prices)), np.zeros(len(prices), np.int64)
+    usable = np.searchsorted(lengths, np.arange(len(prices)), side="right")
+    for space in range(1, len(prices)):
         worth[space] = worth[space - 1]
         if usable[space]:
             fit = lengths[: usable[space]]
@@ -50,31 +53,48 @@ def dearest_filling(prices: np.ndarray) -> Filling:
             best = value.argmax()
             if value[best] > worth[space]:
                 worth[space], last[space] = value[best], fit[best]
-    pieces: Counter[int] = Counter()
-    space = room
-    while space > 0:
-        if last[space]:
-            pieces[int(last[space])] += 1
-        space -= int(last[space]) or 1
-    return tuple(sorted(pieces.items(), reverse=True))
-
-
-def fractional_plan(pieces: np.ndarray, rounds: int = ROUNDS) -> dict[Filling, float]:
-    """How often to use each filling, in fractions; pieces[length] are to be placed."""
-    left, plan = pieces.astype(float), defaultdict(float)
-    wanted, lengths = np.maximum(left, 1), np.arange(len(pieces))
-    for _ in range(rounds):
-        if not left.any():
-            break
-        prices = np.where(left > 0, lengths * np.exp(URGENCY * left / wanted), 0)
-        filling = dearest_filling(prices)
-        times = min(left[length] / n for length, n in filling)
-        plan[filling] += times
-        for length, n in filling:
-            left[length] = max(0.0, left[length] - n * times)
-            if left[length] < 1e-9 * wanted[length]:
-                left[length] = 0
-    return plan
+    return worth, last
+
+
+def _good_fillings(prices: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """The lengths, longest first, in the best filling with each length, if that is worth its sequence."""
+    worth, last = dearest_fillings(prices)
+    room = len(prices) - 1
+    for length in np.flatnonzero(prices).tolist():
+        if prices[length] + worth[room - length] < GOOD * worth[room]:
+            continue
+        held, space = [length], room - length
+        while space > 0:
+            if last[space]:
+                held.append(int(last[space]))
+            space -= int(last[space]) or 1
+        yield tuple(sorted(held, reverse=True))
+
+
+def fractional_plan(pieces: np.ndarray, rounds: int = ROUNDS, steps: int = STEPS) -> dict[Filling, float]:
+    """How often to use each filling, in fractions, to place close to pieces[length] of each length."""
+    room, lengths = len(pieces) - 1, np.flatnonzero(pieces)
+    wanted, row = pieces[lengths].astype(float), np.zeros(len(pieces), np.int64)
+    row[lengths] = np.arange(len(lengths))
+    chance = np.random.default_rng(0)  # settles which of equally good fillings are found
+    prices, known = lengths / room, {}
+    rows, fillings, times = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for number in range(rounds if len(lengths) else 0):
+        varied = np.zeros(len(pieces))
+        varied[lengths] = prices * (1 + 0.002 * chance.random(len(lengths)))
+        new = [f for f in dict.fromkeys(_good_fillings(varied)) if f not in known]
+        if new:
+            rows = np.concatenate([rows, *(row[list(f)] for f in new)])
+            fillings = np.concatenate([fillings, np.repeat(np.arange(len(new)) + len(known), list(map(len, new)))])
+            share = wanted @ lengths / room / len(new) * (0.1 if number else 1)
+            times = np.concatenate([times, np.full(len(new), share)])
+            known |= {f: len(known) + k for k, f in enumerate(new)}
+        held = np.bincount(fillings)
+        for _ in range(steps):
+            lack = wanted / np.maximum(np.bincount(rows, times[fillings], len(lengths)), 1e-9)
+            times *= np.exp(1.5 * np.bincount(fillings, np.log(np.clip(lack, 0.2, 5))[rows]) / held)
+        prices = prices * np.clip(lack, 0.5, 2) ** 0.3
+    return {tuple(sorted(Counter(f).items(), reverse=True)): float(times[k]) for f, k in known.items()}
 
 
 def best_fit(pieces: np.ndarray, plan: Counter[Filling]) -> Counter[Filling]:
@@ -109,17 +129,18 @@ def best_fit(pieces: np.ndarray, plan: Counter[Filling]) -> Counter[Filling]:
     return total
 
 
-def packing_plan(pieces: np.ndarray, rounds: int = ROUNDS) -> Counter[Filling]:
+def packing_plan(pieces: np.ndarray) -> Counter[Filling]:
     """Whole uses of fillings that place exactly pieces[length] pieces of each length."""
     whole: Counter[Filling] = Counter()
     left = pieces.astype(np.int64).copy()
-    for filling, times in fractional_plan(pieces, rounds).items():
-        times = min([int(times + 1e-6), *(int(left[length] // n) for length, n in filling)])
+    for filling, times in sorted(fractional_plan(pieces).items(), key=lambda item: -item[1]):
+        times = min([int(times), *(int(left[length] // n) for length, n in filling)])
         if times:
             whole[filling] += times
             for length, n in filling:
                 left[length] -= n * times
-    return best_fit(left, whole)
+    plans = best_fit(left, whole), best_fit(pieces, Counter())
+    return min(plans, key=lambda plan: sum(plan.values()))
 
 
 def places(plan: Counter[Filling]) -> list[tuple[int, int, int, int, int, int]]:

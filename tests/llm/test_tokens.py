@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohort_rates.llm import separator_scan, token_files
-from cohort_rates.llm.packing import pack_documents, packing_plan
+from cohort_rates.llm.packing import best_fit, pack_documents, packing_plan
 from cohort_rates.llm.tokens import Encoder, tokenizer_definition
 from tests.llm.texts import frame, odd_texts, sentence
 
@@ -60,8 +60,15 @@ def test_separators_are_counted_across_blocks(spark, ids_of, scratch):
 
 def test_packing_places_every_piece_without_gaps(spark, ids_of):
     rows = odd_texts() + [(i, sentence(i, 400)) for i in range(300, 330)]
-    sequences, lengths = defaultdict(list), Counter()
-    for r in pack_documents(frame(spark, rows)).collect():
+    sequences, lengths, pieces = defaultdict(list), Counter(), Counter()
+    for doc_id, text in rows:
+        ids = np.array([*ids_of(text), 0], "<u4")
+        cuts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)]
+        for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            pieces[doc_id, k, start, end - start, zlib.crc32(ids[start:end])] += 1
+    found = pack_documents(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found) == pieces
+    for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
         lengths[r.doc_id] += r.length
         assert r.length == 2048 or r.piece == 0
@@ -91,6 +98,20 @@ def test_plan_places_all_lengths_and_wastes_little(n):
     assert sum(plan.values()) <= 1.01 * lengths.sum() / 64 + 2
 
 
+@pytest.mark.parametrize("kind", ["uniform", "normal", "lognormal"])
+def test_plan_never_needs_more_than_best_fit(kind):
+    chance, n = np.random.default_rng(7), 500_000
+    lengths = {
+        "uniform": lambda: chance.integers(1, 2049, n),
+        "normal": lambda: chance.normal(1100, 300, n),
+        "lognormal": lambda: chance.lognormal(6, 1, n),
+    }[kind]()
+    pieces = np.bincount(np.clip(lengths, 1, 2048).astype(int), minlength=2049)
+    used, least = sum(packing_plan(pieces).values()), pieces @ np.arange(2049) / 2048
+    assert used <= sum(best_fit(pieces, Counter()).values())
+    assert used <= 1.001 * least or kind == "normal"  # few pieces of over half a sequence find a partner
+
+
 @pytest.mark.parametrize("operator", [token_files.token_file_index, separator_scan.document_token_counts, pack_documents])
 def test_empty_table(spark, operator):
     assert operator(frame(spark, [])).collect() == []
