@@ -27,7 +27,6 @@ from cohort_rates.llm.work import text_blocks, text_of
 MASKS = ("11110111", "11001001111", "100111010011")
 WINDOW = 13  # words that must align
 REPLACED = 2  # of them that may differ
-CLEARED_FROM = 8  # words of an item from which on documents that hold it are dropped
 BLOCK_BYTES = 4 << 20  # benchmark text sent to the tasks at a time
 _FILTER_BITS = 20
 
@@ -189,11 +188,13 @@ def benchmark_passages(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", min_words: int = CLEARED_FROM
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", min_words: int = 1
 ) -> DataFrame:
     """The rows of `docs` in which no benchmark passage is found, with all their columns.
 
-    Items of fewer than `min_words` words drop no document: an answer like "yes" stands in most.
+    Items of fewer than `min_words` words drop no document, for benchmarks with answers like
+    "yes" that stand in most texts. Null and empty texts stay, repeated rows stay or go alike,
+    and an empty table on either side changes nothing.
     """
     for block in _blocks(benchmark, "item_id", "text", min_words):
         sent = docs.sparkSession.sparkContext.broadcast(block)

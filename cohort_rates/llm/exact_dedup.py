@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_rates.llm.work import text_of, written
+from cohort_rates.operators.small_side import broadcast_if_small
 
 COUNTERS = 1000
 
@@ -61,6 +62,20 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return first.coalesce(1).mapInArrow(merge, schema).where("n > 0")
 
 
+def _text_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    digest = F.unhex(F.sha2(text_of(docs, text_column), 256)).alias("digest")
+    return written(docs.select(docs[id_column].alias("doc_id"), digest), "text-digests")
+
+
+def _winners(digests: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
+    """(digest, keep_id, group_size) of the frequent digests, to be broadcast, and of the others."""
+    winner = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
+    heavy = F.broadcast(frequent_digests(digests, counters).select("digest"))  # at most `counters` rows
+    settled = written(digests.join(heavy, "digest").groupBy("digest").agg(*winner), "frequent-digests")
+    rest = digests.join(F.broadcast(settled.select("digest")), "digest", "left_anti")
+    return F.broadcast(settled), rest.groupBy("digest").agg(*winner)
+
+
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", counters: int = COUNTERS
 ) -> DataFrame:
@@ -72,19 +87,10 @@ def exact_duplicates(
     kept, since nothing tells them apart. An empty table gives an empty result; other
     columns are ignored.
     """
-    digests = written(
-        docs.select(
-            docs[id_column].alias("doc_id"), F.unhex(F.sha2(text_of(docs, text_column), 256)).alias("digest")
-        ),
-        "text-digests",
-    )
-    winners = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
-    heavy = F.broadcast(frequent_digests(digests, counters).select("digest"))  # at most `counters` rows
-    settled = F.broadcast(written(digests.join(heavy, "digest").groupBy("digest").agg(*winners), "frequent-digests"))
-    frequent = digests.join(settled, "digest")
-    rest = digests.join(settled.select("digest"), "digest", "left_anti")
-    other = rest.join(rest.groupBy("digest").agg(*winners), "digest")
-    return frequent.unionByName(other).select(
+    digests = _text_digests(docs, id_column, text_column)
+    settled, others = _winners(digests, counters)
+    rest = digests.join(settled.select("digest"), "digest", "left_anti").join(others, "digest")
+    return digests.join(settled, "digest").unionByName(rest).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -99,10 +105,29 @@ def drop_exact_duplicates(
     """The rows of `docs` that `exact_duplicates` keeps, with all their columns.
 
     Rows that repeat both the id and the text of a kept row count as one and stay once.
+
+    Copies of frequent texts are dropped where they are read. Of the others only ids and
+    digests are shuffled as long as the copies to drop are few enough to broadcast, and else
+    each text once. Only rows that repeat a kept id and text meet each other.
     """
-    kept = exact_duplicates(docs, id_column, text_column, counters).where("kept")
-    keys = kept.select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__digest")).distinct()
-    keyed = docs.withColumn("__digest", F.unhex(F.sha2(text_of(docs, text_column), 256)))
-    match = keyed[id_column].eqNullSafe(keys["__id"]) & (keyed["__digest"] == keys["__digest"])
-    one_each = keyed.join(keys, match, "left_semi").dropDuplicates([id_column, "__digest"])
-    return one_each.select(*docs.columns)
+    digests = _text_digests(docs, id_column, text_column)
+    settled, others = _winners(digests, counters)
+    others = written(others.where("group_size > 1"), "repeated-digests")
+    copies = digests.join(others, "digest")
+    lost = copies.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "digest").distinct()
+    lost = broadcast_if_small(written(lost.toDF("__id", "__digest"), "copies"))
+
+    keyed = docs.withColumn("__own", F.unhex(F.sha2(text_of(docs, text_column), 256)))
+    winner = settled.select(F.col("digest").alias("__heavy"), F.col("keep_id").alias("__keep"))
+    stays = F.col("__heavy").isNull() | keyed[id_column].eqNullSafe(F.col("__keep"))
+    left = keyed.join(winner, keyed["__own"] == winner["__heavy"], "left").where(stays)
+    left = left.join(lost, left[id_column].eqNullSafe(lost["__id"]) & (left["__own"] == lost["__digest"]), "left_anti")
+
+    kept = digests.join(settled, "digest").unionByName(copies).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    twice = written(kept.groupBy("doc_id", "digest").count().where("count > 1"), "repeated-rows")
+    if not twice.isEmpty():
+        twice = broadcast_if_small(twice.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest")))
+        again = left[id_column].eqNullSafe(twice["__id"]) & (left["__own"] == twice["__digest"])
+        once = left.join(twice, again, "left_semi").dropDuplicates([id_column, "__own"])
+        left = left.join(twice, again, "left_anti").unionByName(once)
+    return left.select(*docs.columns)

@@ -7,7 +7,8 @@ n-grams in which two similar sets of theirs can differ. The n-gram domain is div
 two of its three parts are equal in both sets, and a signature of every two of the three
 is shared. Large sets need only the first `GROUPS` groups: each has an even chance to hold
 at most one difference, so two sets exactly at a threshold of 0.8 miss each other with a
-probability of 3 in 100 million, and more similar ones far more rarely.
+probability of 3 in 100 million, and more similar ones far more rarely. `most_groups=None`
+uses all groups and misses none, at about twice the signatures.
 
 Of the sets that share a signature the least digest leads. All sets that one leader met
 form a cluster, and every similar pair lies in some cluster. Clusters are compared exactly,
@@ -58,8 +59,13 @@ def size_bands(similarity: tuple[int, int] = SIMILARITY, largest: int = 1 << 40)
     return np.array(bands)
 
 
-def signatures(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARITY) -> list[np.ndarray]:
-    """PartEnum signatures of each set. Sets that can only match equal ones may have none."""
+def signatures(
+    sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARITY, most_groups: int | None = GROUPS
+) -> list[np.ndarray]:
+    """PartEnum signatures of each set, from all its groups if `most_groups` is None.
+
+    Sets that can only match equal ones may have none.
+    """
     part, whole = similarity
     bands = size_bands(similarity)
     sizes = np.array([len(s) for s in sets])
@@ -70,21 +76,22 @@ def signatures(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARITY)
         largest = bands[np.maximum(band, 0) + 1] - 1
         groups = np.maximum(1, (2 * largest * (whole - part) // (whole + part) + 2) // 2)
         divisions = np.where(sizes > 0, np.clip(GROUPS // groups, 1, DIVISIONS), 0)
+        used = most_groups or int(groups.max(initial=1))
         for division in range(int(divisions.max(initial=0))):
             on = (divisions > division)[owner]
             seed = mix(band.astype(np.uint64) * np.uint64(64) + np.uint64(division))
             which, gram = owner[on], mix(grams[on] ^ seed[owner[on]])
             place = ((gram >> np.uint64(32)) * (3 * groups[which]).astype(np.uint64)) >> np.uint64(32)
-            near = place < 3 * GROUPS
+            near = place < 3 * used
             which, gram, place = which[near], gram[near], place[near].astype(np.int64)
-            key, n = which * (3 * GROUPS) + place, len(sets) * 3 * GROUPS
+            key, n = which * (3 * used) + place, len(sets) * 3 * used
             gram = mix(gram)  # parts are compared by the sum of their n-grams' hashes
             low = np.bincount(key, (gram & np.uint64(0xFFFFFFFF)).astype(float), n).astype(np.uint64)
             high = np.bincount(key, (gram >> np.uint64(32)).astype(float), n).astype(np.uint64)
-            parts = (mix(low) + high).reshape(len(sets), GROUPS, 3)
-            filled = np.bincount(key, minlength=n).reshape(len(sets), GROUPS, 3) > 0
+            parts = (mix(low) + high).reshape(len(sets), used, 3)
+            filled = np.bincount(key, minlength=n).reshape(len(sets), used, 3) > 0
             for i, (a, b) in enumerate(_PAIRS):
-                tag = seed[:, None] + np.arange(i, 3 * GROUPS, 3, dtype=np.uint64)[None, :]
+                tag = seed[:, None] + np.arange(i, 3 * used, 3, dtype=np.uint64)[None, :]
                 signature = mix(mix(parts[:, :, a] + tag) + parts[:, :, b])
                 some = filled[:, :, a] | filled[:, :, b]
                 for d in np.flatnonzero(divisions > division):
@@ -98,11 +105,11 @@ def _digest(grams: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-def _signed_sets(length: int, similarity: tuple[int, int]):
+def _signed_sets(length: int, similarity: tuple[int, int], most_groups: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             sets = shingle_sets(words(batch.column("text"), lower=True), length)
-            signed = signatures(sets, similarity)
+            signed = signatures(sets, similarity, most_groups)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -170,6 +177,7 @@ def similar_documents(
     text_column: str = "text",
     length: int = SHINGLE_WORDS,
     similarity: tuple[int, int] = SIMILARITY,
+    most_groups: int | None = GROUPS,
 ) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id.
 
@@ -181,7 +189,7 @@ def similar_documents(
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), text_of(docs, text_column).alias("text"))
     schema = "doc_id long, n_shingles long, digest long, signatures array<long>"
-    signed = written(rows.mapInArrow(_signed_sets(length, similarity), schema), "signed-sets")
+    signed = written(rows.mapInArrow(_signed_sets(length, similarity, most_groups), schema), "signed-sets")
 
     each = signed.select("digest", F.explode("signatures").alias("signature"))
     leaders = each.groupBy("signature").agg(F.min("digest").alias("leader"), F.max("digest").alias("other"))

@@ -138,7 +138,11 @@ def quality_scores(docs: DataFrame, model: Model, id_column: str = "doc_id", tex
 
 
 def drop_low_quality(docs: DataFrame, model: Model, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that score at least `threshold`, with all their columns."""
+    """The rows of `docs` that score at least `threshold`, with all their columns.
+
+    Null and empty texts score like the average labelled one; repeated rows stay or go alike;
+    an empty table stays empty.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +161,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     """(text, label) of up to `max_labelled` labelled documents outside the held-out fifth.
 
     They are picked by a hash of their ids from the labels alone, so that only the texts of
-    the sample leave the scan of the documents.
+    the sample leave the scan of the documents. A document with several labels counts once for
+    each; labels without a document are left out.
     """
     known = labels.where(~held_out(labels) & labels["quality"].isNotNull()).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
     sample = F.broadcast(sample.select(F.col("doc_id").alias("__id"), F.col("quality").alias("label")))
-    return docs.join(sample, docs["doc_id"] == sample["__id"]).select(docs["text"].alias("text"), "label")
+    return docs.join(sample, docs["doc_id"] == sample["__id"]).select(docs["text"].alias("text"), sample["label"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_rates.llm.text import Words, sequence_hashes, words
+from cohort_rates.llm.text import Words, mix, sequence_hashes, words
 from cohort_rates.llm.work import text_blocks, text_of, written
 
 PASSAGE = 50  # words
@@ -80,20 +80,27 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_passages(length: int):
-    """Hashes of the passages whose anchors other documents share."""
+    """Passages whose anchors other documents share: a 64-bit hash, and 16 bits of another one.
+
+    Of 10 million million different passages, a few dozen are then taken for another one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             found = words(batch.column("text"))
             least, hashes = passage_anchors(found, length, length // 2), sequence_hashes(found.hashes, length)
-            own = []
+            checks, own, own_checks = sequence_hashes(mix(found.hashes), length), [], []
             for i, shared in enumerate(batch.column("shared")):
                 at = passages(found, i, length)
                 anchors = shared.values.to_numpy().view(np.uint64)
-                own.append(np.unique(hashes[at][np.isin(least[at], anchors)]))
+                passage, one = np.unique(hashes[at][open_ := np.isin(least[at], anchors)], return_index=True)
+                own.append(passage)
+                own_checks.append(checks[at][open_][one])
             ids = pa.array(np.repeat(np.arange(batch.num_rows), [len(a) for a in own]))
             passage = np.concatenate([*own, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(passage), batch.column("doc_id").take(ids)], ["passage", "doc_id"])
+            check = np.concatenate([*own_checks, np.zeros(0, np.uint64)]).astype(np.uint16).view(np.int16)
+            columns = [pa.array(passage), pa.array(check), batch.column("doc_id").take(ids)]
+            yield pa.RecordBatch.from_arrays(columns, ["passage", "check", "doc_id"])
 
     return run
 
@@ -141,9 +148,9 @@ def repeated_passages(
     state = written(rows.join(shared, "doc_id", "left").mapInArrow(_settle, schema), "settled-texts")
 
     unsettled = state.where("shared is not null").select("doc_id", "text", "shared")
-    found = written(unsettled.mapInArrow(_open_passages(length), "passage long, doc_id long"), "passages")
-    first = found.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = found.join(first.where("first_id < last_id"), "passage").where("doc_id > first_id")
+    found = written(unsettled.mapInArrow(_open_passages(length), "passage long, check short, doc_id long"), "passages")
+    first = found.groupBy("passage", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    later = found.join(first.where("first_id < last_id"), ["passage", "check"]).where("doc_id > first_id")
     repeated = later.groupBy("doc_id").agg(F.collect_set("passage").alias("repeated"))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
     cut = unsettled.select("doc_id", "text").join(repeated, "doc_id", "left").mapInArrow(_remove(length), schema)

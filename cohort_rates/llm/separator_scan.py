@@ -46,7 +46,10 @@ def write_flat_files(
                 name = unique_name(TaskContext.get().partitionId(), ".ids")
                 stream = system.open_output_stream(f"{path}/{name}")
             for text in batch.column("text"):
-                stream.write(np.frombuffer(encode_text(text.as_py()), "<u4").astype(id_type).tobytes() + end)
+                ids = np.frombuffer(encode_text(text.as_py()), "<u4")
+                if ids.max(initial=0) > np.iinfo(id_type).max:
+                    raise ValueError(f"token id {ids.max()} does not fit {id_type}; choose a wider id_type")
+                stream.write(ids.astype(id_type).tobytes() + end)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

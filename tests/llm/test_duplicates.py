@@ -10,7 +10,7 @@ import pytest
 
 from cohort_rates.llm.components import connected_components
 from cohort_rates.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, summarise
-from cohort_rates.llm.jaccard_join import drop_similar_documents, linked, signatures, similar_documents
+from cohort_rates.llm.jaccard_join import GROUPS, drop_similar_documents, linked, signatures, similar_documents
 from cohort_rates.llm.repeated_passages import repeated_passages
 from tests.llm.texts import changed, frame, odd_texts, sentence
 
@@ -69,7 +69,8 @@ def test_similar_documents_equal_brute_force(spark):
     want = Counter(
         (doc_id, len(sets[i]), least.get(find(i)) if sets[i] else doc_id) for i, (doc_id, _) in enumerate(rows)
     )
-    assert Counter(map(tuple, similar_documents(frame(spark, rows)).collect())) == want
+    for most_groups in (GROUPS, None):
+        assert Counter(map(tuple, similar_documents(frame(spark, rows), most_groups=most_groups).collect())) == want
     left = drop_similar_documents(frame(spark, [r for r in rows if r[0] != 72]))
     kept = [r.doc_id for r in left.collect() if r.doc_id is not None]
     assert len(kept) == len(set(kept)) == len({c for i, _, c in want if i not in (None, 72) and c is not None})
@@ -82,7 +83,12 @@ def test_similar_sets_always_share_a_signature():
             a = chance.integers(1, 1 << 62, size, np.uint64)
             differ = size // 9  # so many replaced on one side leave a similarity of at least 0.8
             sets += [np.unique(a), np.unique(np.concatenate((a[differ:], chance.integers(1, 1 << 62, differ, np.uint64))))]
-    signed = signatures(sets)
+    for most_groups in (GROUPS, None):
+        signed = signatures(sets, most_groups=most_groups)
+        _each_pair_meets(sets, signed)
+
+
+def _each_pair_meets(sets: list[np.ndarray], signed: list[np.ndarray]) -> None:
     for i in range(0, len(sets), 2):
         equal = np.array_equal(sets[i], sets[i + 1])
         assert equal or np.isin(signed[i], signed[i + 1]).any()

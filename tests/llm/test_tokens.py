@@ -100,7 +100,7 @@ def test_plan_places_all_lengths_and_wastes_little(n):
 
 @pytest.mark.parametrize("kind", ["uniform", "normal", "lognormal"])
 def test_plan_never_needs_more_than_best_fit(kind):
-    chance, n = np.random.default_rng(7), 500_000
+    chance, n = np.random.default_rng(7), 2_000_000
     lengths = {
         "uniform": lambda: chance.integers(1, 2049, n),
         "normal": lambda: chance.normal(1100, 300, n),
