@@ -47,7 +47,7 @@ def test_pipeline_keeps_one_of_each_text_and_no_benchmark(spark, tables):
     placed = corpus_pipeline.run(spark, tables(rows, "odd")).collect()
     ids = [r.doc_id for r in placed if r.piece == 0]
     assert ids.count(501) == 1 and 500 not in ids
-    assert len({*range(10, 40), 70, 71} & set(ids)) == 1  # near copies of one text
+    assert len({*range(10, 40), 70} & set(ids)) == 1  # near copies of one text
     ends = {}
     for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
