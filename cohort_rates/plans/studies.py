@@ -122,7 +122,7 @@ def report_restatement(
     """Each report district's figures from the rows loaded before `published`, and from all."""
     columns = ("district_key", "disability_code", *LEVELS.values(), "loaded_at")
     cohort = select_cohort(read_outcomes(spark, tables_dir), period, columns=columns)
-    early = F.col("loaded_at") < F.lit(published).cast("timestamp_ntz")
+    early = F.col("loaded_at") < F.lit(published.isoformat(" ")).cast("timestamp_ntz")
     sums = []
     for version, counted in (("then", early), ("now", F.lit(True))):
         sums.append(F.count(F.when(counted, 1)).alias(f"total_{version}"))
