@@ -113,7 +113,7 @@ def drop_exact_duplicates(
     digests = _text_digests(docs, id_column, text_column)
     settled, others = _winners(digests, counters)
     others = written(others.where("group_size > 1"), "repeated-digests")
-    copies = digests.join(others, "digest")
+    copies = digests.join(settled.select("digest"), "digest", "left_anti").join(others, "digest")
     lost = copies.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "digest").distinct()
     lost = broadcast_if_small(written(lost.toDF("__id", "__digest"), "copies"))
 
