@@ -100,10 +100,9 @@ def category_set_filter(
     return cohort.where(in_codes(chosen, spec))
 
 
-def category_of(spec: ReportSpec = DISTRICT_SPEC) -> Column:
-    """The report category of the row's code, or null when it is in none."""
-    expr = None
-    for name, codes in spec.categories:
-        cond = F.col(spec.stratum_col).isin(*codes)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+def category_of(spec: ReportSpec = DISTRICT_SPEC, other: str | None = None) -> Column:
+    """The report category of the row's code, or `other` when it is in none."""
+    found = F.lit(other)
+    for name, codes in reversed(spec.categories):
+        found = F.when(F.col(spec.stratum_col).isin(*codes), F.lit(name)).otherwise(found)
+    return found

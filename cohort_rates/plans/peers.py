@@ -5,52 +5,43 @@ from __future__ import annotations
 import hashlib
 import hmac
 import secrets
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_rates.functions.flags import count_passes
-from cohort_rates.operators.cohort import select_cohort, status_kept
+from cohort_rates.operators.cohort import category_of, select_cohort, status_kept
 from cohort_rates.operators.directory import directory
 from cohort_rates.operators.small_side import broadcast_if_small, materialize
 from cohort_rates.sources.tables import read_agencies, read_facts, read_outcomes
 from cohort_rates.spec import DEFAULT_PERIOD, DISTRICT_SPEC
 
-BLOCK = 5_000  # districts sent to every task at a time
+BLOCK = 5_000  # districts on each side of a comparison
 FEWEST = 10
 
 
-def category_of(code: str | Column, other: str | None = None) -> Column:
-    """The report category of an exact code; `other` for codes in none."""
-    code = F.col(code) if isinstance(code, str) else code
-    found = F.lit(other)
-    for name, codes in DISTRICT_SPEC.categories:
-        found = F.when(code.isin(*codes), name).otherwise(found)
-    return found
+def _nearest(k: int):
+    """For two blocks of districts, the k nearest of the other block for each: one row per pair."""
 
-
-def _nearest(keys: np.ndarray, shares: np.ndarray, k: int):
-    """For each row, its k nearest among the sent districts: one row per pair."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column("district_key").to_numpy()
-            mix = np.array(batch.column("shares").to_pylist()).reshape(-1, shares.shape[1])
+    def run(table: pa.Table) -> pa.Table:
+        keys, blocks = table.column("district_key").to_numpy(), table.column("own").to_numpy()
+        shares = np.array(table.column("shares").to_pylist())
+        i, j = (table.column(name)[0].as_py() for name in ("i", "j"))
+        found = []
+        for here, there in {(i, j), (j, i)}:
+            own, other = np.flatnonzero(blocks == here), np.flatnonzero(blocks == there)
             for first in range(0, len(own), 200):
-                some = slice(first, first + 200)
-                distance = np.round(np.sqrt(((mix[some, None, :] - shares[None]) ** 2).sum(2)), 6)
-                distance[own[some, None] == keys[None]] = np.inf
-                order = np.lexsort((np.broadcast_to(keys, distance.shape), distance))[:, :k]
+                some = own[first : first + 200]
+                distance = np.round(np.sqrt(((shares[some, None, :] - shares[None, other]) ** 2).sum(2)), 6)
+                distance[keys[some, None] == keys[None, other]] = np.inf
+                order = np.lexsort((np.broadcast_to(keys[other], distance.shape), distance))[:, :k]
                 near = np.take_along_axis(distance, order, axis=1)
                 row, place = np.nonzero(np.isfinite(near))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[some][row]), pa.array(keys[order[row, place]]), pa.array(near[row, place])],
-                    ["district_key", "peer_key", "distance"],
-                )
+                found.append((keys[some][row], keys[other][order[row, place]], near[row, place]))
+        return pa.table(list(map(np.concatenate, zip(*found))), names=["district_key", "peer_key", "distance"])
 
     return run
 
@@ -58,11 +49,11 @@ def _nearest(keys: np.ndarray, shares: np.ndarray, k: int):
 def peer_districts(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD, k: int = 10) -> DataFrame:
     """The `k` districts whose shares of the eight categories are nearest to each district's.
 
-    Districts are compared with all others in blocks of bounded size; ties go to the
-    smaller key.
+    Districts are compared with all others: every two blocks of bounded size meet in one
+    task. Ties go to the smaller key.
     """
     names = [name for name, _ in DISTRICT_SPEC.categories]
-    category = category_of("disability_code")
+    category = category_of()
     counts = select_cohort(read_outcomes(spark, tables_dir), period).groupBy("district_key").agg(
         F.count("*").alias("n"),
         count_passes("math_level").alias("math"),
@@ -79,13 +70,10 @@ def peer_districts(spark: SparkSession, tables_dir: str, period: str = DEFAULT_P
         )
     )
     blocks = districts.count() // BLOCK + 1
-    pairs = spark.createDataFrame([], "district_key long, peer_key long, distance double")
-    for block in range(blocks):
-        rows = districts.where(F.pmod(F.xxhash64("district_key"), F.lit(blocks)) == block).collect()
-        if rows:
-            keys, shares = np.array([r["district_key"] for r in rows]), np.array([r["shares"] for r in rows])
-            near = districts.select("district_key", "shares").mapInArrow(_nearest(keys, shares, k), pairs.schema)
-            pairs = pairs.unionByName(near)
+    own, other = F.pmod(F.xxhash64("district_key"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    meetings = districts.select("district_key", "shares", own.cast("int").alias("own"), other.alias("other"))
+    meetings = meetings.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    pairs = meetings.groupBy("i", "j").applyInArrow(_nearest(k), "district_key long, peer_key long, distance double")
     rank = F.row_number().over(Window.partitionBy("district_key").orderBy("distance", "peer_key"))  # k rows a block
     rates = districts.select("district_key", "math_rate", "reading_rate")
     peers = rates.toDF("peer_key", "peer_math_rate", "peer_reading_rate")
@@ -113,7 +101,7 @@ def research_extract(
         return students.map(lambda s: hmac.new(key, str(s).encode(), hashlib.sha256).hexdigest())
 
     rows = read_outcomes(spark, tables_dir).where(status_kept()).select(
-        "school_year", "student_key", "district_key", category_of("disability_code", "OTHER").alias("category"),
+        "school_year", "student_key", "district_key", category_of(other="OTHER").alias("category"),
         "reading_level", "math_level",
     )
     group = ["school_year", "district_key", "category"]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from cohort_rates.functions.flags import count_passes, period_start_year, well_formed_period
 from cohort_rates.functions.stats import exact_sum, safe_ratio
-from cohort_rates.operators.cohort import select_cohort, status_kept
+from cohort_rates.operators.cohort import category_of, select_cohort, status_kept
 from cohort_rates.operators.directory import directory
 from cohort_rates.operators.small_side import broadcast_if_small, materialize
 from cohort_rates.sources.ingest import OUTCOME_SCHEMA, period_label_problem
@@ -154,13 +154,9 @@ def report_public_release(
     below `smallest`, at least two, and at least `smallest` rows, so that no hidden count
     follows from the district's total.
     """
-    known = {code: name for name, codes in DISTRICT_SPEC.categories for code in codes}
-    names = [*dict.fromkeys(known.values()), "OTHER"]
-    category = F.lit("OTHER")
-    for code, name in known.items():
-        category = F.when(F.col("disability_code") == code, name).otherwise(category)
+    names = [*(name for name, _ in DISTRICT_SPEC.categories), "OTHER"]
     passes = [count_passes(level).alias(f"{m}_count") for m, level in LEVELS.items()]
-    cohort = select_cohort(read_outcomes(spark, tables_dir), period).withColumn("category", category)
+    cohort = select_cohort(read_outcomes(spark, tables_dir), period).withColumn("category", category_of(other="OTHER"))
     counts = cohort.groupBy("district_key", "category").agg(F.count("*").alias("total"), *passes)
     counts = counts.join(_report_keys(spark, tables_dir), "district_key")
     district = Window.partitionBy("district_key")  # at most nine rows
