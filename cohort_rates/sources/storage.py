@@ -3,7 +3,8 @@
 Jobs that persist state (report history, resumable runs, stream logs) take an explicit
 path. When none is given they use a fresh folder under the folder named in
 `spark.checkpoint.dir`, which must be storage that the driver and every executor reach. A
-session without that setting uses a folder in its SQL warehouse, which is shared as well.
+session without that setting uses a folder in its SQL warehouse, which serves a cluster only
+if `spark.sql.warehouse.dir` names shared storage; by default it is local.
 """
 
 from __future__ import annotations
