@@ -14,6 +14,11 @@ Of the sets that share a signature the least digest leads. All sets that one lea
 form a cluster, and every similar pair lies in some cluster. Clusters are compared exactly,
 in blocks of bounded size, by products of 0/1 matrices; a block reports only the links that
 join its components, so large groups of copies never become lists of pairs.
+
+A large cluster is compared in two steps. First each of its blocks meets one block of
+pivots, which costs time in proportion to the cluster and joins nearly all that belongs
+together. Then only sets that still lie in different components meet. A large group of near
+copies is one component by then, so its sets are not all compared with each other.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_rates.llm.components import connected_components
@@ -171,6 +176,58 @@ def _cluster_links(similarity: tuple[int, int]):
     return run
 
 
+def _blocks_of(count: str) -> Column:
+    return F.ceil(F.col(count) / CLUSTER_BLOCK).cast("int")
+
+
+def _part(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.col(blocks)).cast("int")
+
+
+def _pivot_meetings(met: DataFrame) -> DataFrame:
+    """(leader, meeting, digest): each block of a cluster with the cluster's first block."""
+    sizes = met.groupBy("leader").agg(F.count("*").alias("size")).select("leader", _blocks_of("size").alias("blocks"))
+    others = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
+    meeting = F.explode(F.when(F.col("part") > 0, F.array("part")).otherwise(others).cast("array<string>"))
+    placed = met.join(sizes, "leader").withColumn("part", _part("blocks"))
+    return placed.select("leader", meeting.alias("meeting"), "digest")
+
+
+def _meetings_across(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """(leader, meeting, digest): blocks of large clusters that can still hold unlinked similar sets.
+
+    A component of more than a block's size has blocks of its own, which never meet each
+    other; a cluster's smaller components share blocks.
+    """
+    rooted = met.join(roots, met["digest"] == roots["node"], "left")
+    rooted = rooted.select("leader", "digest", F.coalesce("root", "digest").alias("root"))
+    components = rooted.groupBy("leader", "root").agg(F.count("*").alias("size"))
+    clusters = components.groupBy("leader").agg(F.sum("size").alias("all"), F.count("*").alias("components"))
+    clusters = clusters.where((F.col("all") > CLUSTER_BLOCK) & (F.col("components") > 1)).select("leader")
+    own = F.when(F.col("size") > CLUSTER_BLOCK, F.col("root").cast("string")).otherwise("shared")
+    components = written(components.join(clusters, "leader").withColumn("home", own), "open-components")
+
+    homes = components.groupBy("leader", "home").agg(F.sum("size").alias("size"))
+    homes = homes.select("leader", "home", _blocks_of("size").alias("blocks"))
+    blocks = homes.select("leader", "home", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
+    left, right = (blocks.select("leader", F.struct("home", "part").alias(side)) for side in ("i", "j"))
+    apart = (F.col("i.home") != F.col("j.home")) | (F.col("i.home") == "shared")
+    pairs = left.join(right, "leader").where((F.col("i") <= F.col("j")) & apart)
+    meeting = F.to_json(F.struct("i", "j")).alias("meeting")
+    sides = pairs.select("leader", meeting, F.explode(F.array_distinct(F.array("i", "j"))).alias("side"))
+    sides = sides.select("leader", "meeting", "side.home", "side.part")
+
+    placed = rooted.join(components.select("leader", "root", "home"), ["leader", "root"]).join(homes, ["leader", "home"])
+    placed = placed.select("leader", "home", _part("blocks").alias("part"), "digest")
+    return placed.join(sides, ["leader", "home", "part"]).select("leader", "meeting", "digest")
+
+
+def _links(meetings: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The links (a, b) that join the components of each meeting's sets."""
+    grouped = meetings.join(sets, "digest").groupBy("leader", "meeting")
+    return grouped.applyInArrow(_cluster_links(similarity), "a long, b long")
+
+
 def similar_documents(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -202,19 +259,11 @@ def similar_documents(
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi").select("text")
     sets = texts.mapInArrow(_raw_sets(length), "digest long, grams binary")
 
-    # Every two blocks of a cluster meet once.
-    blocks = F.ceil(F.col("size") / CLUSTER_BLOCK).cast("int")
-    sizes = met.groupBy("leader").agg(F.count("*").alias("size")).select("leader", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    meetings = met.join(sizes, "leader").select("leader", "digest", own.alias("own"), other.alias("other"))
-    meetings = meetings.select("leader", "digest", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = (
-        meetings.join(sets, "digest")
-        .groupBy("leader", "i", "j")
-        .applyInArrow(_cluster_links(similarity), "a long, b long")
-    )
-    roots = connected_components(links)
+    sets = written(sets, "sets")
+    links = _links(_pivot_meetings(met), sets, similarity)
+    roots = written(connected_components(links), "pivot-components")
+    crossing = _links(_meetings_across(met, roots), sets, similarity)
+    roots = connected_components(roots.toDF("a", "b").unionByName(crossing))
 
     named = classes.join(roots, classes["digest"] == roots["node"], "left")
     named = named.select("digest", "first_id", F.coalesce("root", "digest").alias("root"))

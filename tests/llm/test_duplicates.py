@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cohort_rates.llm import jaccard_join
 from cohort_rates.llm.components import connected_components
 from cohort_rates.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, summarise
 from cohort_rates.llm.jaccard_join import GROUPS, drop_similar_documents, linked, signatures, similar_documents
@@ -133,3 +134,36 @@ def test_near_copies_in_one_large_group_are_linked(spark):
     base = sentence(11, 150)
     rows = [(i, changed(base, i, 1)) for i in range(1200)]  # more than one block of a cluster
     assert {r.component_id for r in similar_documents(frame(spark, rows)).collect()} == {0}
+
+
+def test_chained_copies_and_strangers_of_large_clusters(spark, monkeypatch):
+    """Blocks of 8 sets: components larger and smaller than a block, linked only across them."""
+    monkeypatch.setattr(jaccard_join, "CLUSTER_BLOCK", 8)
+    common = sentence(20, 60).split()
+    rows = []
+    for group in range(4):  # within a group each text differs from the next by one more word
+        for step in range(12 * (group + 1)):
+            listed = common + sentence(30 + group, 16).split()
+            listed[:step] = [f"new{group}x{k}" for k in range(step)]
+            rows.append((1000 * group + step, " ".join(listed)))
+    sets, root = [_shingles(t) for _, t in rows], list(range(len(rows)))
+    for _ in rows:
+        for i, a in enumerate(sets):
+            root[i] = min(root[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b))
+    want = {doc_id: rows[root[i]][0] for i, (doc_id, _) in enumerate(rows)}
+    assert {r.doc_id: r.component_id for r in similar_documents(frame(spark, rows)).collect()} == want
+
+
+def test_every_pair_of_unlinked_components_meets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CLUSTER_BLOCK", 8)
+    root = {i: 100 if i < 40 else 200 if i < 60 else 300 + i // 3 for i in range(90)}
+    met = spark.createDataFrame([(1, i) for i in root] + [(2, i) for i in range(40)], "leader long, digest long")
+    roots = spark.createDataFrame(list(root.items()), "node long, root long")
+    meetings = defaultdict(set)
+    for leader, meeting, digest in jaccard_join._meetings_across(met, roots).collect():
+        assert leader == 1  # the other cluster is one component
+        meetings[meeting].add(digest)
+    together = {(a, b) for members in meetings.values() for a in members for b in members}
+    assert all((a, b) in together for a in root for b in root if root[a] != root[b])
+    assert sum(len(m) for m in meetings.values()) < 90 * 12
+    assert not any({root[i] for i in members} == {100} for members in meetings.values())
