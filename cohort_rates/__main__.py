@@ -15,7 +15,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cohort_rates.plans import integrity, jobs, peers, release, students, studies
+from cohort_rates.plans import forecast, integrity, jobs, peers, release, students, studies
 
 
 def _value(text: str):
@@ -39,7 +39,7 @@ def available_jobs() -> dict:
     """Functions of (spark, tables_dir, ...) in the job modules."""
     return {
         name: fn
-        for module in (jobs, students, studies, peers, release, integrity)
+        for module in (jobs, students, studies, peers, release, integrity, forecast)
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and fn.__module__ == module.__name__
