@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_rates.functions.flags import count_passes, pass_flag, period_start_year, well_formed_period
@@ -12,6 +12,8 @@ from cohort_rates.sources.tables import read_outcomes
 from cohort_rates.spec import DEFAULT_Z
 
 LEVELS = {"math": "math_level", "reading": "reading_level"}
+# A task sorts the cells of about so many outcome rows, whatever the size of the table.
+ROWS_PER_TASK = 500_000
 
 
 def _latest(filled: Column, *values: str) -> Column:
@@ -93,30 +95,57 @@ def reclassification_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(*columns)
 
 
+def _one_cell(*within: str) -> Column:
+    """True on one cell of each student in a period and in each value of `within`."""
+    rest = [c for c in ("district_key", "school_key", "category") if c not in within]
+    each = Window.partitionBy("school_year", "student_key", *within).orderBy(*rest)
+    return F.col("student_key").isNotNull() & (F.row_number().over(each) == 1)
+
+
+def _student_cells(outcomes: DataFrame) -> DataFrame:
+    """Rows and passes by period, place, category and student, with marks for counting students.
+
+    A mark is true on one cell of each student in a group, so that its sum counts students.
+    """
+    tasks = max(outcomes.sparkSession.sparkContext.defaultParallelism, outcomes.count() // ROWS_PER_TASK)
+    rows = outcomes.where(status_kept() & F.col("school_year").isNotNull()).withColumn("category", category_of(other="NONE"))
+    cells = rows.groupBy("school_year", "district_key", "school_key", "category", "student_key").agg(
+        F.count("*").alias("rows"), *[count_passes(level).alias(m) for m, level in LEVELS.items()]
+    )
+    cells = cells.repartition(tasks, "school_year", "student_key")
+    marks = {  # the first three need the cells in one order, the others in a second one
+        "in_state": [],
+        "in_district": ["district_key"],
+        "in_school": ["district_key", "school_key"],
+        "in_state_category": ["category"],
+        "in_district_category": ["category", "district_key"],
+    }
+    for name, within in marks.items():
+        cells = cells.withColumn(name, _one_cell(*within))
+    return cells.withColumn("in_school_category", F.col("student_key").isNotNull())
+
+
 def outcomes_cube(spark: SparkSession, tables_dir: str, z: float = DEFAULT_Z) -> DataFrame:
     """Rows, students and pass rates of every period by state, district and school, and by category.
 
     Each level has a row per category and one for ALL. A null key in the data is a place of its
-    own; `level` tells it from a total. Rows are first summed for each student and place, so the
-    copies that the totals need are made of those sums.
+    own; `level` tells it from a total. Rows are first summed for each student and place. Students
+    are then counted by summing marks, which Spark combines before the shuffle, so no task keeps
+    the students of a group in memory.
     """
-    place = ["district_key", "school_key"]
-    rows = read_outcomes(spark, tables_dir).where(status_kept() & F.col("school_year").isNotNull())
-    rows = rows.withColumn("category", category_of(other="NONE"))
-    cells = rows.groupBy("school_year", *place, "category", "student_key").agg(
-        F.count("*").alias("n"), *[count_passes(level).alias(m) for m, level in LEVELS.items()]
-    )
-    sets = [["school_year", *place[:depth], *category] for depth in range(3) for category in ([], ["category"])]
-    totals = cells.groupingSets([[F.col(c) for c in s] for s in sets], "school_year", *place, "category").agg(
-        F.sum("n").alias("rows"),
-        F.count_distinct("student_key").alias("students"),
-        *[F.sum(m).alias(m) for m in LEVELS],
-        *[F.grouping(c).alias(f"no_{c}") for c in (*place, "category")],
+    copies = []
+    for depth, level in enumerate(["state", "district", "school"]):
+        place = [F.col(c) if i < depth else F.lit(None).cast("long") for i, c in enumerate(["district_key", "school_key"])]
+        for category, mark in ((F.lit("ALL"), f"in_{level}"), (F.col("category"), f"in_{level}_category")):
+            values = zip((F.lit(level), *place, category, F.col(mark)), ("level", "district_key", "school_key", "category", "counted"))
+            copies.append(F.struct(*[value.alias(name) for value, name in values]))
+    cells = _student_cells(read_outcomes(spark, tables_dir))
+    key = ["level", "school_year", "district_key", "school_key", "category"]
+    totals = cells.select("school_year", "rows", *LEVELS, F.inline(F.array(*copies))).groupBy(*key).agg(
+        F.sum("rows").alias("rows"), F.count_if("counted").alias("students"), *[F.sum(m).alias(m) for m in LEVELS]
     )
-    level = F.when(F.col("no_district_key") == 1, "state").when(F.col("no_school_key") == 1, "district").otherwise("school")
     rates = []
     for m in LEVELS:
         rate = safe_ratio(m, "rows")
         rates += [rate.alias(f"{m}_rate"), wilson_lower(rate, F.col("rows"), z).alias(f"{m}_lower")]
-    category = F.when(F.col("no_category") == 1, "ALL").otherwise(F.col("category")).alias("category")
-    return totals.select(level.alias("level"), "school_year", *place, category, "rows", "students", *rates)
+    return totals.select(*key, "rows", "students", *rates)

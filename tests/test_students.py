@@ -113,6 +113,29 @@ def test_cube(spark, odd_dir):
     assert again.count() == 0
 
 
+def test_cube_keeps_no_students_of_a_group_in_memory(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(students, "ROWS_PER_TASK", 10)
+    tasks = read_outcomes(spark, odd_dir).count() // 10
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = students.outcomes_cube(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert ["student_key" in keys for keys in grouped] == [False, False, True, True]
+    assert re.search(rf"hashpartitioning\(school_year#\d+, student_key#\d+L, {tasks}\)", plan)
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+
+
+def test_cube_counts_a_student_once_in_each_group(spark, tables):
+    rows = [outcome(P, 1, 5, school=9, code="LD"), outcome(P, 1, 5, school=9, code="SL"), outcome(P, 1, 5, school=8, code="LD")]
+    rows += [outcome(P, 1, 6, school=9, code="LD"), outcome(P, 1, None, school=None, code="LD"), outcome(P, 2, 5, school=9, code="LD")]
+    found = {tuple(r)[:1] + tuple(r)[2:5]: tuple(r)[5:7] for r in students.outcomes_cube(spark, tables(rows)).collect()}
+    state = {("state", None, None, "ALL"): (6, 2), ("state", None, None, "LD"): (5, 2), ("state", None, None, "SL"): (1, 1)}
+    assert {k: v for k, v in found.items() if k[0] == "state"} == state
+    assert (found["district", 5, None, "ALL"], found["district", 5, None, "LD"]) == ((4, 2), (3, 2))
+    assert (found["district", None, None, "ALL"], found["school", None, None, "ALL"]) == ((1, 1), (1, 1))
+    assert (found["school", 5, 9, "ALL"], found["school", 5, 9, "LD"], found["school", 5, 9, "SL"]) == ((3, 2), (2, 2), (1, 1))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
 def test_restatement_reads_its_time_alike_in_every_machine_zone(spark, tables, monkeypatch, zone):
     published = TEST_DAY + timedelta(days=30)
