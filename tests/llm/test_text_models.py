@@ -249,7 +249,8 @@ def test_benchmark_passages_and_clean_documents(spark):
     assert {(82, 4), (83, 4)} <= short
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 2), (102, None)} | short
     clean = decontaminate.drop_contaminated(frame(spark, rows), benchmark)
-    assert Counter(r.doc_id for r in clean.collect()) == Counter(i for i, _ in rows if i not in (100, 101, 102))
+    dropped = {100, 101, 102} | {i for i, _ in short}
+    assert Counter(r.doc_id for r in clean.collect()) == Counter(i for i, _ in rows if i not in dropped)
     assert decontaminate.benchmark_passages(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
