outcomes_curate: judge period labels once, not dozens of times a row

Symptom: cleaning 0.10 GB of outcomes took 1181 CPU seconds a GB, most of it in the two passes over the raw rows.
Evidence: both filters tested the cleaned label, and the plan repeats the whole cleaning expression wherever the test names the label; those stages used 62 and 39 seconds of JVM CPU for 4 million rows.
Fix: the filters test the delivered label after stripping blanks, with the same outcome; only rejected rows still work out their reason.
Effect: at 1 GB of input CPU 2101 -> 517 s, shuffle 4.28 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 86 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 11157 -> 2994 s, shuffle 25.72 -> 25.72 GB, spill 0.00 -> 0.00 GB, read 19.60 -> 19.60 GB, longest task 85 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1763 -> 657 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 75 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -214,6 +214,22 @@ def outcomes_names_as_of_test(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def _names_both_years(label: Column) -> Column:
+    """True for a label `YYYY-ZZZZ` of two years in a row."""
+    return label.rlike(r"\A[0-9]{4}-[0-9]{4}\z") & (
+        F.substring(label, 1, 4).try_cast("int") + 1 == F.substring(label, 6, 4).try_cast("int")
+    )
+
+
+def usable_label(label: str) -> Column:
+    """True for labels that `curated` brings into the form `YYYY-YY`, false for all others.
+
+    Cheaper in a filter than a test of the cleaned label, which Spark cleans anew wherever the test names it.
+    """
+    text = F.btrim(F.col(label), F.lit(BLANKS))
+    return F.coalesce(well_formed_period(text) | _names_both_years(text), F.lit(False))
+
+
 def curated(outcomes: DataFrame) -> DataFrame:
     """`outcomes` with labels, codes, statuses and levels in their normal form."""
 
@@ -223,10 +239,8 @@ def curated(outcomes: DataFrame) -> DataFrame:
 
     letters = "abcdefghijklmnopqrstuvwxyz"
     label = stripped("school_year")
-    long_form = label.rlike(r"\A[0-9]{4}-[0-9]{4}\z") & (
-        F.substring(label, 1, 4).try_cast("int") + 1 == F.substring(label, 6, 4).try_cast("int")
-    )
-    changes = {"school_year": F.when(long_form, F.concat(F.substring(label, 1, 5), F.substring(label, 8, 2))).otherwise(label)}
+    short = F.concat(F.substring(label, 1, 5), F.substring(label, 8, 2))
+    changes = {"school_year": F.when(_names_both_years(label), short).otherwise(label)}
     changes |= {c: F.translate(stripped(c), letters, letters.upper()) for c in ("disability_code", "status_code")}
     changes |= {c: F.when(F.col(c).between(1, 4), F.col(c)) for c in LEVELS.values()}
     return outcomes.withColumns(changes)
@@ -243,10 +257,10 @@ def outcomes_curate(
     target, quarantine = target_path or f"{work}/outcomes", quarantine_path or f"{work}/quarantine"
     raw = read_table(spark, tables_dir, "outcomes").select(*OUTCOME_ALL_COLUMNS)
     clean = curated(raw.withColumn("delivered", F.struct(*OUTCOME_ALL_COLUMNS)))
-    problem = period_label_problem("school_year")
-    copies = clean.where(problem.isNull()).groupBy(*OUTCOME_ALL_COLUMNS).agg(F.count("*").alias("copies"))
+    usable = usable_label("delivered.school_year")
+    copies = clean.where(usable).groupBy(*OUTCOME_ALL_COLUMNS).agg(F.count("*").alias("copies"))
     copies.hint("rebalance", "school_year").write.mode("overwrite").partitionBy("school_year").parquet(target)
-    rejected = clean.where(problem.isNotNull()).select("delivered.*", problem.alias("reason"))
+    rejected = clean.where(~usable).select("delivered.*", period_label_problem("school_year").alias("reason"))
     rejected.write.mode("overwrite").parquet(quarantine)
     schema = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("copies", T.LongType())])
     return spark.read.schema(schema).parquet(target).select(*OUTCOME_ALL_COLUMNS, "copies")

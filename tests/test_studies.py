@@ -84,6 +84,28 @@ def test_curated_rows_and_rejects_add_up(spark, tables, odd_dir):
     assert clean.agg({"copies": "sum"}).first()[0] <= read_outcomes(spark, odd_dir).count()
 
 
+def test_labels_are_judged_as_delivered_and_as_cleaned_alike(spark):
+    labels = [None, "", " ", "\t\n", P, f" {P}\r\n", f"\u00a0{P}", "2012-2013", " 2012-2013\t", "2012-2014", "2012-14", "1999-00", "1999-2000"]
+    labels += ["9999-00", "9999-0000", "0000-01", "0000-0001", "12-13", "2012_13", "2012-13x", "2012 -13", "x2012-2013", "\u0662012-13", "2012-13\n2013-14"]
+    frame = spark.createDataFrame([(x, x, None, None, None, None) for x in labels], "delivered string, school_year string, disability_code string, status_code string, math_level int, reading_level int")
+    cleaned = studies.curated(frame).select("delivered", studies.period_label_problem("school_year").isNull().alias("good"))
+    judged = frame.select("delivered", studies.usable_label("delivered").alias("good"))
+    assert dict(judged.collect()) == dict(cleaned.collect())
+    assert sum(r.good for r in judged.collect()) == 9
+    plan = frame.where(studies.usable_label("delivered"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") < 10
+
+
+def test_rejected_rows_are_kept_as_delivered(spark, tables, scratch):
+    outcomes = [outcome(x, i, 1, code=" ld") for i, x in enumerate([None, " ", "2012-14 ", "2012-14 ", P, "2012-2013"])]
+    target, quarantine = f"{scratch}/curated", f"{scratch}/rejected"
+    kept = studies.outcomes_curate(spark, tables(outcomes), target, quarantine).collect()
+    assert {(r.school_year, r.student_key, r.disability_code, r.copies) for r in kept} == {(P, 4, "LD", 1), (P, 5, "LD", 1)}
+    found = {r.student_key: (r.school_year, r.disability_code, r.reason) for r in spark.read.parquet(quarantine).collect()}
+    missing, malformed = "missing period label", "second year does not follow the first"
+    assert found == {0: (None, " ld", missing), 1: (" ", " ld", missing), 2: ("2012-14 ", " ld", malformed), 3: ("2012-14 ", " ld", malformed)}
+
+
 @pytest.mark.parametrize("name", ["code_reclassifications", "rate_change_drivers", "report_public_release", "report_restatement"])
 def test_studies_run_on_odd_tables(spark, odd_dir, name):
     found = rows(getattr(studies, name)(spark, odd_dir))
