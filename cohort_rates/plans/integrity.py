outcomes_integrity_check: find repeated rows and moved students after one shuffle

Symptom: checking 0.10 GB of outcomes shuffled 533 MB, 5.15 times the input.
Evidence: every row was shuffled once to find equal rows (216 MB) and again to learn whether its student moved (214 MB), and student keys a third time (63 MB).
Fix: rows are dealt out by student and period once; window functions over one sort find equal rows and moved students. Students with more than about 100,000 rows, found by a sketch of fixed size, still take the earlier way, so that no task gets all their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 815 s, shuffle 5.33 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.25 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 604 -> 209 MB; at 6 GB of input CPU 5213 -> 3338 s, shuffle 32.71 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 7.53 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 271 MB; with hot keys, at 1 GB of input CPU 1358 -> 1063 s, shuffle 6.67 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 604 -> 209 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_rates.functions.flags import period_start_year, well_formed_period
+from cohort_rates.operators.busy_keys import has_busy_key
 from cohort_rates.operators.small_side import broadcast_if_small, materialize
 from cohort_rates.plans.studies import LEVELS
 from cohort_rates.sources.ingest import OUTCOME_SCHEMA
@@ -20,6 +21,30 @@ RULES = ("period", "date", "district", "school", "parent", "code", "level", "mov
 COPIES_AT_A_TIME = 100_000
 
 
+def _distinct_by_student(outcomes: DataFrame) -> DataFrame:
+    """The distinct rows with their `copies`, and whether the student `moved`, after one shuffle.
+
+    All rows of a student and period meet in one task, in one order that serves both.
+    """
+    student = ["student_key", "school_year"]  # the key tells most rows apart, so sorting compares little else
+    together = Window.partitionBy(*student)
+    equal = Window.partitionBy(*student, *[c for c in OUTCOME_ALL_COLUMNS if c not in student]).orderBy("student_key")
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = outcomes.repartition(*student).select("*", F.count("*").over(all_equal).alias("copies"), F.row_number().over(equal).alias("copy"))
+    moved = F.min("district_key").over(together) < F.max("district_key").over(together)
+    return rows.where("copy = 1").select(*OUTCOME_ALL_COLUMNS, "copies", moved.alias("moved"))
+
+
+def _distinct_by_row(outcomes: DataFrame) -> DataFrame:
+    """The same for students with very many rows, which are spread over all tasks."""
+    rows = outcomes.groupBy(*OUTCOME_ALL_COLUMNS).agg(F.count("*").alias("copies"))
+    moved = outcomes.groupBy(F.col("school_year").alias("moved_year"), F.col("student_key").alias("moved_student"))
+    moved = moved.agg(F.min("district_key").alias("least"), F.max("district_key").alias("most"))
+    moved = moved.where("least < most").select("moved_year", "moved_student", F.lit(True).alias("moved"))
+    same = F.col("school_year").eqNullSafe(F.col("moved_year")) & F.col("student_key").eqNullSafe(F.col("moved_student"))
+    return rows.join(moved, same, "left").select(*OUTCOME_ALL_COLUMNS, "copies", "moved")
+
+
 def broken_rules(outcomes: DataFrame, agencies: DataFrame, codes: DataFrame) -> DataFrame:
     """The distinct rows of `outcomes` with their number of `copies` and the `rules` they break.
 
@@ -32,13 +57,11 @@ def broken_rules(outcomes: DataFrame, agencies: DataFrame, codes: DataFrame) ->
     - moved: the student has rows of several districts in the period
     - repeat: an equal row was delivered as well
     """
-    rows = outcomes.groupBy(*OUTCOME_ALL_COLUMNS).agg(F.count("*").alias("copies"))
-
-    moved = outcomes.groupBy(F.col("school_year").alias("moved_year"), F.col("student_key").alias("moved_student"))
-    moved = moved.agg(F.min("district_key").alias("least"), F.max("district_key").alias("most"))
-    moved = moved.where("least < most").select("moved_year", "moved_student", F.lit(True).alias("moved"))
-    same = F.col("school_year").eqNullSafe(F.col("moved_year")) & F.col("student_key").eqNullSafe(F.col("moved_student"))
-    rows = rows.join(moved, same, "left")
+    busy = has_busy_key(outcomes, "student_key")
+    if busy is None:
+        rows = _distinct_by_student(outcomes)
+    else:
+        rows = _distinct_by_student(outcomes.where(~busy)).unionByName(_distinct_by_row(outcomes.where(busy)))
 
     register = agencies.where("agency_key is not null").groupBy("agency_key")
     register = broadcast_if_small(materialize(register.agg(F.collect_set("parent_key").alias("parents"))))

@@ -6,6 +6,9 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from cohort_rates.operators import busy_keys
 from cohort_rates.plans import integrity
 from cohort_rates.sources.tables import read_table
 from cohort_rates.spec import OUTCOME_ALL_COLUMNS
@@ -41,9 +44,11 @@ def _expected(spark, folder) -> Counter:
     return found
 
 
-def test_every_rule_and_every_failing_row(spark, odd_dir, scratch, monkeypatch):
+@pytest.mark.parametrize("most", [busy_keys.MAX_ROWS_PER_KEY, 1])
+def test_every_rule_and_every_failing_row(spark, odd_dir, scratch, monkeypatch, most):
     monkeypatch.setattr(integrity, "COPIES_AT_A_TIME", 2)
-    path = os.path.join(scratch, "failures")
+    monkeypatch.setattr(busy_keys, "MAX_ROWS_PER_KEY", most)  # 1: students with two rows or more go the way of busy ones
+    path = os.path.join(scratch, f"failures-{most}")
     counts = integrity.outcomes_integrity_check(spark, odd_dir, path).collect()
     want = _expected(spark, odd_dir)
     assert Counter((tuple(r)[:-1], tuple(r.rules)) for r in spark.read.parquet(path).collect()) == want
@@ -57,3 +62,20 @@ def test_every_rule_and_every_failing_row(spark, odd_dir, scratch, monkeypatch):
         for year, n in delivered.items()
         for rule in integrity.RULES
     )
+
+
+def test_rows_are_shuffled_once(spark, small_dir):
+    outcomes, agencies, codes = (read_table(spark, small_dir, name) for name in ("outcomes", "agencies", "category_codes"))
+    plan = integrity.broken_rules(outcomes, agencies, codes)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\w+)#", plan) == [("student_key", "school_year")]
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+
+
+def test_a_student_with_very_many_rows_is_found(spark, monkeypatch):
+    monkeypatch.setattr(busy_keys, "MAX_ROWS_PER_KEY", 10)
+    rows = spark.range(30).selectExpr("if(id < 11, 7, if(id < 15, 0, if(id < 25, null, id))) as student_key")
+    busy = busy_keys.has_busy_key(rows, "student_key")
+    assert {r.student_key for r in rows.where(busy).collect()} == {7, 0, None}
+    assert {r.student_key for r in rows.where(~busy).collect()} == set(range(25, 30))
+    assert busy_keys.has_busy_key(rows.where("id > 10 and id < 20"), "student_key") is None
+    assert busy_keys.has_busy_key(rows.where("id < 0"), "student_key") is None
